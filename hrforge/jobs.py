@@ -13,7 +13,7 @@ from hrforge.operators.contract import check_contract
 from hrforge.plans import build, features, history, marts, metrics, model, parity, pay, quality, spells, validation
 from hrforge.plans.history import HistoryStore
 from hrforge.plans.warehouse import Warehouse
-from hrforge.session import run_folder
+from hrforge.session import checkpoint, run_folder
 from hrforge.sources import load
 from hrforge.sources.raw import RawTables
 from hrforge.sources.sinks import publish, read_published
@@ -257,7 +257,9 @@ def voluntary_exit_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     windows closed by the end of 2025) and score the employees active on 2025-01-01."""
     snaps = features.quarter_starts(dt.date(2022, 1, 1), dt.date(2025, 1, 1))
     published, _ = features.attrition_features(_wh(spark, raw_dir), snaps)
-    scores, _ = model.voluntary_exit_model(published, dt.date(2023, 7, 1), dt.date(2024, 10, 1), dt.date(2025, 1, 1))
+    # Training makes several passes over the features; a checkpoint stores them once.
+    stored = checkpoint(spark, published)
+    scores, _ = model.voluntary_exit_model(stored, dt.date(2023, 7, 1), dt.date(2024, 10, 1), dt.date(2025, 1, 1))
     return scores
 
 
@@ -268,7 +270,7 @@ def source_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def model_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
-    return build.model_tests(wh, employee_history(spark, raw_dir))
+    return build.model_tests(wh, employee_history(spark, raw_dir), run_folder(spark, "model_tests"))
 
 
 def foreign_key_integrity(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ and the report says which failure blocked it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,18 +118,44 @@ def model_test_list() -> list[Test]:
     return tests
 
 
-def model_frames(wh: Warehouse, history: DataFrame) -> dict[str, DataFrame]:
-    published, _ = feat.attrition_features(wh)
+def model_frames(wh: Warehouse, history: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Every model of the build as a lazy plan with its partition columns."""
+    features, _ = feat.attrition_features(wh)
     return {
-        "stage_employees": wh.employees, "stage_events": wh.events, "stage_compensation": wh.compensation,
-        "stage_ratings": wh.ratings, "stage_surveys": wh.surveys, "stage_succession": wh.succession,
-        "dim_date": wh.dim_date, "dim_department": wh.dim_department, "dim_job": wh.dim_job,
-        "dim_location": wh.dim_location, "fact_workforce_events": wh.fact_events,
-        "fact_compensation": wh.fact_compensation, "fact_performance_ratings": wh.fact_ratings,
-        "fact_survey_responses": wh.fact_surveys, "employee_history": history, "attrition_features": published,
+        "stage_employees": (wh.employees, []), "stage_events": (wh.events, []),
+        "stage_compensation": (wh.compensation, []), "stage_ratings": (wh.ratings, []),
+        "stage_surveys": (wh.surveys, []), "stage_succession": (wh.succession, []),
+        "dim_date": (wh.dim_date, []), "dim_department": (wh.dim_department, []),
+        "dim_job": (wh.dim_job, []), "dim_location": (wh.dim_location, []),
+        "fact_workforce_events": (wh.fact_events, []), "fact_compensation": (wh.fact_compensation, []),
+        "fact_performance_ratings": (wh.fact_ratings, []), "fact_survey_responses": (wh.fact_surveys, []),
+        "employee_history": (history, []),
+        "monthly_hires": (marts.monthly_hires(wh.raw.workforce_events), []),
+        "workforce_overview": (marts.workforce_overview(wh), ["month_start"]),
+        "attrition_analysis": (marts.attrition_analysis(wh), []),
+        "attrition_features": (features, ["snapshot_date"]),
     }
 
 
+def materialize(models: dict[str, tuple[DataFrame, list[str]]], area: str) -> dict[str, DataFrame]:
+    """Write every model once to the build area and return the written copies, so tests and
+    publication read stored rows instead of recomputing each model from the raw tables."""
+    out = {}
+    for name, (df, parts) in models.items():
+        path = f"{area}/{name}"
+        writer = df.write.mode("errorifexists")
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(path)
+        back = df.sparkSession.read.parquet(path)
+        out[name] = back.select(*[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in df.schema.fields])
+    return out
+
+
+def _failing(rows, key: str, prefix: str = "") -> set[str]:
+    return {f"{prefix}{r[key]}" for r in rows if not r["passed"]}
+
+
 def upstream(model: str) -> set[str]:
     """Every model and raw table that ``model`` is built from, transitively."""
     seen: set[str] = set()
@@ -146,62 +173,57 @@ def blocked_by(model: str, failing: Iterable[str]) -> list[str]:
     return sorted((upstream(model) | {model}) & failing)
 
 
-def model_tests(wh: Warehouse, history: DataFrame) -> DataFrame:
-    """Results of the declared model tests; ``blocked`` marks tests of a model whose upstream models
-    (or raw tables) fail tests of their own."""
-    results = run_tests(model_frames(wh, history), model_test_list()).withColumnRenamed("table_name", "model")
-    source = source_tests(wh.raw)
-    failing = [f"raw.{r['table_name']}" for r in source.filter(~F.col("passed")).select("table_name").distinct().collect()]
-    failing += [r["model"] for r in results.filter(~F.col("passed")).select("model").distinct().collect()]
-    spark = wh.spark
-    rows = [(m, MODELS[m][0], ",".join(b for b in blocked_by(m, failing) if b != m) or None) for m in MODELS]
-    deps = spark.createDataFrame(rows, "model string, layer string, blocked_by string")
-    out = results.join(F.broadcast(deps), "model", "left")
-    return out.select("layer", "model", "column_name", "test", "failing_rows", "passed",
-                      F.col("blocked_by").isNotNull().alias("blocked"), "blocked_by")
+RESULT_COLUMNS = "layer string, model string, column_name string, test string, failing_rows bigint, passed boolean, blocked boolean, blocked_by string"
+
+
+def _test_report(spark: SparkSession, model_rows, source_rows) -> DataFrame:
+    failing = _failing(model_rows, "table_name") | _failing(source_rows, "table_name", "raw.")
+    rows = []
+    for r in model_rows:
+        m = r["table_name"]
+        blockers = [b for b in blocked_by(m, failing) if b != m]
+        rows.append((MODELS[m][0], m, r["column_name"], r["test"], r["failing_rows"], r["passed"], bool(blockers), ",".join(blockers) or None))
+    return spark.createDataFrame(rows, RESULT_COLUMNS)
+
+
+def model_tests(wh: Warehouse, history: DataFrame, area: str) -> DataFrame:
+    """Results of the declared model tests on the models written once to ``area``; ``blocked`` marks
+    tests of a model whose upstream models (or raw tables) fail tests of their own. The result has one
+    row per declared test, so it is collected and returned as a small table."""
+    built = materialize({k: v for k, v in model_frames(wh, history).items() if k in {t.table for t in model_test_list()}}, area)
+    model_rows = run_tests(built, model_test_list()).collect()
+    source_rows = source_tests(wh.raw).collect()
+    return _test_report(wh.spark, model_rows, source_rows)
 
 
 def warehouse_build(spark: SparkSession, source_dir: str, root: str, gate: bool = True) -> DataFrame:
-    """Load the raw tables, test them, build every model and publish those whose tests (and whose
-    upstream models' tests) pass. With ``gate=False`` failing tests are reported but publish anyway.
+    """Load the raw tables, test them, build every model once into a build area, test the built
+    models and publish those whose tests (and whose upstream models' tests) pass. With
+    ``gate=False`` failing tests are reported but everything is published.
     Returns one row per model: layer, published, row count and the failures that blocked it."""
-    loaded = raw_load(spark, source_dir, root)
-    raw_report = {r["table_name"]: r["loaded"] for r in loaded.collect()}
+    loaded = {r["table_name"]: r for r in raw_load(spark, source_dir, root).collect()}
     wh = Warehouse(RawTables(spark, f"{root}/raw", suffix=""))
     store = HistoryStore(spark, f"{root}/core/employee_history_store")
     history = employee_history(store, wh.raw.employee_updates)
-    tests = model_tests(wh, history)
-    failing_models = {r["model"] for r in tests.filter(~F.col("passed")).select("model").distinct().collect()}
-    source = source_tests(wh.raw)
-    failing_raw = {f"raw.{r['table_name']}" for r in source.filter(~F.col("passed")).select("table_name").distinct().collect()}
-    failing_raw |= {f"raw.{t}" for t, ok in raw_report.items() if not ok}
-    failing = failing_models | failing_raw
-
-    features, quarantine = feat.attrition_features(wh)
-    outputs: dict[str, tuple[DataFrame, list[str]]] = {
-        "stage_employees": (wh.employees, []), "stage_events": (wh.events, []),
-        "stage_compensation": (wh.compensation, []), "stage_ratings": (wh.ratings, []),
-        "stage_surveys": (wh.surveys, []), "stage_succession": (wh.succession, []),
-        "dim_date": (wh.dim_date, []), "dim_department": (wh.dim_department, []),
-        "dim_job": (wh.dim_job, []), "dim_location": (wh.dim_location, []),
-        "fact_workforce_events": (wh.fact_events, []), "fact_compensation": (wh.fact_compensation, []),
-        "fact_performance_ratings": (wh.fact_ratings, []), "fact_survey_responses": (wh.fact_surveys, []),
-        "employee_history": (history, []),
-        "monthly_hires": (marts.monthly_hires(wh.raw.workforce_events), []),
-        "workforce_overview": (marts.workforce_overview(wh), ["month_start"]),
-        "attrition_analysis": (marts.attrition_analysis(wh), []),
-        "attrition_features": (features, ["snapshot_date"]),
-    }
+    area = f"{root}/build/run-{uuid.uuid4().hex}"
+    models = model_frames(wh, history)
+    built = materialize(models, area)
+    model_rows = run_tests({k: built[k] for k in {t.table for t in model_test_list()}}, model_test_list()).collect()
+    source_rows = source_tests(wh.raw).collect()
+    failing = _failing(model_rows, "table_name") | _failing(source_rows, "table_name", "raw.")
+    failing |= {f"raw.{t}" for t, r in loaded.items() if not r["loaded"]}
+
     report = []
-    for model, (df, parts) in outputs.items():
+    for model, (_, parts) in models.items():
         layer = MODELS[model][0]
         blockers = blocked_by(model, failing)
         ok = not blockers or not gate
         rows = None
         if ok:
-            path = publish(df, root, layer, model, partition_by=parts)
+            path = publish(built[model], root, layer, model, partition_by=parts)
             rows = spark.read.parquet(path).count()
         report.append((layer, model, ok, rows, ",".join(blockers) or None))
-    if not gate or "attrition_features" not in failing:
+    _, quarantine = feat.attrition_features(wh)
+    if not gate or not blocked_by("attrition_features", failing):
         publish(quarantine, root, "quarantine", "attrition_features")
     return spark.createDataFrame(report, "layer string, model string, published boolean, row_count bigint, blocked_by string")

@@ -18,6 +18,7 @@ from hrforge.functions.codes import TERM_TYPES, VOLUNTARY
 from hrforge.operators.joins import lookup_join
 from hrforge.operators.stats import fixed_bins, js_distance, kaplan_meier, spearman
 from hrforge.plans.pay import latest_compa_ratio
+from hrforge.session import checkpoint
 from hrforge.sources.raw import RawTables
 
 YEARS = 3.0
@@ -226,7 +227,10 @@ def spearman_checks(raw: RawTables) -> DataFrame:
     frame = emp.join(modes, "employee_id", "inner").join(ratio, "employee_id", "inner")
     frame = frame.join(terms, "employee_id", "left").withColumn(
         "is_terminated", F.when(F.col("_type").isNotNull(), 1).otherwise(0)
-    )
+    ).select("modal_rating", "compa_ratio", "is_terminated", "_type", "is_regrettable")
+    # The frame feeds six rank computations; one reliable checkpoint in the shared folder keeps them
+    # from recomputing the joins.
+    frame = checkpoint(raw.spark, frame)
     regret = frame.filter((F.col("_type") == VOLUNTARY) & F.col("is_regrettable").isNotNull()).withColumn(
         "_r", F.col("is_regrettable").cast("int")
     )

@@ -45,7 +45,7 @@ def raw_load(spark: SparkSession, source_dir: str, warehouse_root: str) -> DataF
     report = []
     for table in RAW_TABLES:
         try:
-            df = read_table(spark, source_dir, table)
+            df = read_table(spark, source_dir, table, declared=False)
         except AnalysisException:
             report.append((table, False, 0))
             continue

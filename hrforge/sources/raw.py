@@ -18,9 +18,11 @@ def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
     return f"{root.rstrip('/')}/{name}{suffix}"
 
 
-def read_table(spark: SparkSession, root: str, name: str, suffix: str = ".parquet") -> DataFrame:
-    """One lazy Parquet scan; filters and column pruning reach the file reader."""
-    return spark.read.parquet(table_path(root, name, suffix))
+def read_table(spark: SparkSession, root: str, name: str, suffix: str = ".parquet", declared: bool = True) -> DataFrame:
+    """One lazy Parquet scan; filters and column pruning reach the file reader. With ``declared``
+    the table is read under its declared schema, so no file footer is read to infer one."""
+    reader = spark.read.schema(RAW_SCHEMAS[name]) if declared and name in RAW_SCHEMAS else spark.read
+    return reader.parquet(table_path(root, name, suffix))
 
 
 def read_csv(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
