@@ -43,8 +43,9 @@ def dedupe_events_stream(events: DataFrame, delay: str = ARRIVAL_DELAY) -> DataF
 def run_event_flows(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> DataFrame:
     """Run the monthly-flow stream over the event files in ``folder`` and return the result."""
     stream = dedupe_events_stream(read_table_stream(spark, folder, "workforce_events"))
-    run_to_completion(event_flows(stream), sink, checkpoint)
-    return read_changelog(spark, sink, ["month_start"], FLOW_COLUMNS)
+    result = event_flows(stream)
+    run_to_completion(result, sink, checkpoint)
+    return read_changelog(spark, sink, ["month_start"], FLOW_COLUMNS, result.schema)
 
 
 def survey_sums(responses: DataFrame) -> DataFrame:
@@ -76,5 +77,6 @@ def survey_signals(responses: DataFrame) -> DataFrame:
 
 def run_survey_signals(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> DataFrame:
     stream = read_table_stream(spark, folder, "survey_responses").dropDuplicates(["survey_id"])
-    run_to_completion(survey_signals(stream), sink, checkpoint)
-    return read_changelog(spark, sink, ["employee_id"], SIGNAL_COLUMNS)
+    result = survey_signals(stream)
+    run_to_completion(result, sink, checkpoint)
+    return read_changelog(spark, sink, ["employee_id"], SIGNAL_COLUMNS, result.schema)

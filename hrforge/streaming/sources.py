@@ -9,19 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hrforge.sources.schemas import RAW_SCHEMAS
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``<table>*.parquet`` in ``folder`` under the table's declared
-    schema; new files are picked up by later micro-batches."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the Parquet files and folders named ``<table>*`` in ``folder`` (the table itself and any
+    later deliveries such as ``<table>-<batch>.parquet``) under the table's declared schema; new
+    files are picked up by later micro-batches."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*")
 
 
 def changelog_writer(sink: str) -> Callable[[DataFrame, int], None]:
@@ -44,8 +47,11 @@ def run_to_completion(result: DataFrame, sink: str, checkpoint: str, output_mode
     query.awaitTermination()
 
 
-def read_changelog(spark: SparkSession, sink: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The newest version of each key across all committed micro-batches."""
-    log = spark.read.parquet(sink)
+def read_changelog(spark: SparkSession, sink: str, keys: Sequence[str], columns: Sequence[str], schema: StructType) -> DataFrame:
+    """The newest version of each key across all committed micro-batches (empty before the first)."""
+    try:
+        log = spark.read.parquet(sink)
+    except AnalysisException:
+        return spark.createDataFrame([], schema).select(*keys, *columns)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("epoch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns])
