@@ -7,7 +7,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hrforge.operators.contract import check_contract
 from hrforge.plans import build, features, history, marts, metrics, model, parity, pay, quality, spells, validation
@@ -26,8 +25,7 @@ def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
 
 def _publish_and_read(df: DataFrame, root: str, layer: str, name: str, partition_by=()) -> DataFrame:
     publish(df, root, layer, name, partition_by=partition_by)
-    back = read_published(df.sparkSession, root, layer, name)
-    return back.select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
+    return read_published(df.sparkSession, root, layer, name, schema=df.schema)
 
 
 # staging
@@ -193,8 +191,7 @@ def attrition_features_quarterly(spark: SparkSession, raw_dir: str, warehouse_ro
     root = warehouse_root or run_folder(spark, "warehouse")
     publish(published, root, "marts", "attrition_features", partition_by=["snapshot_date"], replace_partitions=True)
     publish(quarantined, root, "quarantine", "attrition_features", partition_by=["snapshot_date"], replace_partitions=True)
-    back = read_published(spark, root, "marts", "attrition_features")
-    return back.select(*[F.col(f.name).cast(f.dataType) for f in published.schema.fields])
+    return read_published(spark, root, "marts", "attrition_features", schema=published.schema)
 
 
 def _history_store(spark: SparkSession) -> HistoryStore:

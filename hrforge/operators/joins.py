@@ -99,3 +99,41 @@ def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     keys = child.select(F.col(fk).alias("key")).filter(F.col("key").isNotNull()).distinct()
     parents = parent.select(F.col(pk).alias("key")).filter(F.col("key").isNotNull()).distinct()
     return keys.join(parents, "key", "left_anti")
+
+
+def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Keys holding at least ``share`` of the rows of ``df``. At most ``1 / share`` keys qualify, so
+    the result has a proven size bound and may be broadcast. Counting combines map-side."""
+    total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") >= F.lit(share) * total).select(key, F.lit(True).alias("_hot"))
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "left",
+    share: float = 0.01,
+    salts: int = 64,
+) -> DataFrame:
+    """Equi-join ``big`` to ``small`` on ``key`` when one key may hold a large share of ``big``.
+
+    Keys holding at least ``share`` of ``big`` are hot: their ``big`` rows are spread over ``salts``
+    buckets by a hash of the whole row (deterministic, so a recomputed task salts the same way) and
+    their ``small`` rows are copied into every bucket. Other keys use bucket 0. Each ``big`` row
+    still meets every matching ``small`` row exactly once, so inner and left joins keep their
+    meaning, and no task receives more than about ``1 / salts`` of a hot key.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    hot = F.broadcast(hot_keys(big, key, share))
+    b = big.join(hot, key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(F.lit(0).cast("long")),
+    ).drop("_hot")
+    s = small.join(hot, key, "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))),
+    ).drop("_hot")
+    return b.join(s, [key, "_salt"], how).drop("_salt")

@@ -2,15 +2,16 @@
 
 Facts are left joins to the staged employees on ``employee_id``: an orphan keeps its row with NULL
 employee columns, and an id exported twice with different values gives one row per version. The
-employees side grows with the data, so it is a shuffled join; AQE splits the partition of a hot key
-(the shared survey kiosk account) across tasks.
+employees side grows with the data, so it is a shuffled join. Survey responses, where one shared
+account answers a large share of all responses, go through a salted join that spreads hot keys over
+many tasks; for the other facts AQE splits a skewed join partition at run time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hrforge.operators.joins import lookup_join
+from hrforge.operators.joins import lookup_join, salted_join
 
 
 def fact_workforce_events(staged_events: DataFrame, staged_employees: DataFrame) -> DataFrame:
@@ -43,8 +44,10 @@ def fact_performance_ratings(staged_ratings: DataFrame, staged_employees: DataFr
 
 
 def fact_survey_responses(staged_surveys: DataFrame, staged_employees: DataFrame) -> DataFrame:
+    """Responses with the respondent's organisation. A shared account can answer a large share of
+    all responses, so the join salts keys holding at least 1% of the responses."""
     emp = staged_employees.select("employee_id", "dept_id", "location_id", "gender")
-    return staged_surveys.join(emp, "employee_id", "left").select(
+    return salted_join(staged_surveys, emp, "employee_id", "left").select(
         "survey_id", "employee_id", "survey_date", "enps_score", "response_category", "is_promoter",
         "is_detractor", "is_passive", "dept_id", "location_id", "gender", "engagement_score",
         "manager_relationship_score",

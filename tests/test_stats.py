@@ -111,3 +111,18 @@ def test_monthly_stock_matches_cross_join(spark):
                 want[(m, g)] = want.get((m, g), 0) + 1
     assert got == want
     assert math.isfinite(sum(got.values()))
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from hrforge.operators.joins import hot_keys, salted_join
+
+    rnd = random.Random(2)
+    big = [(("HOT" if rnd.random() < 0.35 else f"k{rnd.randint(0, 50)}") if rnd.random() > 0.02 else None, i) for i in range(3000)]
+    small = [(f"k{i}", i) for i in range(40)] + [("HOT", -1), ("HOT", -2), ("k3", 99)]
+    b = spark.createDataFrame(big, "k string, v long")
+    s = spark.createDataFrame(small, "k string, w long")
+    assert [r["k"] for r in hot_keys(b, "k", 0.1).collect()] == ["HOT"]
+    for how in ["left", "inner"]:
+        got = sorted(map(tuple, salted_join(b, s, "k", how, share=0.1, salts=8).select("k", "v", "w").collect()), key=str)
+        want = sorted(map(tuple, b.join(s, "k", how).select("k", "v", "w").collect()), key=str)
+        assert got == want
