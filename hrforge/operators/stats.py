@@ -13,8 +13,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrforge.operators.joins import lookup_join
-
 EPS = 1e-10
 
 
@@ -58,25 +56,22 @@ def kaplan_meier(df: DataFrame, time: str, event: str, by: Sequence[str] = ()) -
     )
 
 
-def quantile_buckets(values: DataFrame, col: str, buckets: int = 256) -> Column:
-    """Bucket index of ``col`` by approximate quantile split points, as a column. Equal values share a
-    bucket and buckets are ordered like the values, so prefix sums over buckets are exact. The split
-    points (at most ``buckets - 1`` numbers) are computed by one distributed aggregate."""
-    row = values.agg(
-        F.percentile_approx(F.col(col).cast("double"), [i / buckets for i in range(1, buckets)], 10000).alias("s")
-    ).first()
-    splits = sorted(set(row["s"] or []))
-    arr = F.array(*[F.lit(float(x)) for x in splits]) if splits else F.array().cast("array<double>")
-    return F.size(F.filter(arr, lambda s: s < F.col(col).cast("double")))
+def value_buckets(values: DataFrame, col: str, buckets: int = 4096) -> Column:
+    """Bucket index of ``col``: equal-width buckets between the smallest and largest value, both
+    taken by scalar subqueries. Equal values share a bucket and buckets are ordered like the values,
+    so prefix sums over buckets are exact; no action runs while the plan is built."""
+    bounds = values.agg(F.min(F.col(col).cast("double")).alias("lo"), F.max(F.col(col).cast("double")).alias("hi"))
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    v = F.col(col).cast("double")
+    return F.when(hi > lo, F.width_bucket(v, lo, hi, F.lit(buckets))).otherwise(F.lit(0).cast("long"))
 
 
 def average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
     """Distinct values of ``col`` with their tie-averaged rank (1-based): rows before the value plus
-    (ties + 1) / 2. Values are bucketed by quantiles; the prefix sums run over bucket totals and
-    within buckets, so no window sees the whole table."""
+    (ties + 1) / 2. Values are bucketed; the prefix sums run over bucket totals (a window over at most
+    a few thousand rows) and within buckets, so no window sees the whole table."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("__n")).filter(F.col(col).isNotNull())
-    b = quantile_buckets(counts, col)
-    counts = counts.withColumn("__bucket", b)
+    counts = counts.withColumn("__bucket", value_buckets(counts, col))
     per_b = counts.groupBy("__bucket").agg(F.sum("__n").alias("__bucket_n"))
     before_b = per_b.select(
         "__bucket",
@@ -97,7 +92,9 @@ def spearman(df: DataFrame, a: str, b: str, min_rows: int = 10) -> DataFrame:
     pairs = pairs.filter(F.col("_a").isNotNull() & F.col("_b").isNotNull())
     ra = average_ranks(pairs, "_a", "_ra")
     rb = average_ranks(pairs, "_b", "_rb")
-    ranked = lookup_join(lookup_join(pairs, ra, "_a", "inner"), rb, "_b", "inner")
+    # The rank tables hold one row per distinct value; AQE broadcasts them when their measured size
+    # allows and keeps a shuffled join otherwise.
+    ranked = pairs.join(ra, "_a").join(rb, "_b")
     agg = ranked.agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_samp("_ra", "_rb").alias("_cov"),

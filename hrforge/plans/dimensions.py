@@ -51,13 +51,12 @@ def observation_window(events: DataFrame) -> DataFrame:
 
 
 def window_bounds(events: DataFrame) -> tuple[Column, Column]:
-    """The window bounds as scalar subqueries: Catalyst computes the one-row aggregate once and
-    uses its values as constants, with no join."""
-    w = observation_window(events)
-    return (
-        w.select("observation_window_start").scalar(),
-        w.select("observation_window_end").scalar(),
-    )
+    """The window bounds as date literals. One small aggregate (two dates) is read once, so every
+    later use is a constant that Catalyst folds and pushes into scans instead of a subquery that
+    would rescan the event log at each place it appears."""
+    row = observation_window(events).first()
+    lo, hi = row["observation_window_start"], row["observation_window_end"]
+    return F.lit(lo).cast("date"), F.lit(hi).cast("date")
 
 
 def day_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:

@@ -74,10 +74,14 @@ class Warehouse:
     def window_months(self) -> DataFrame:
         return dimensions.window_months(self.raw.workforce_events, self.calendar_start, self.calendar_end)
 
-    def window_month_bounds(self):
-        """First and last window month starts as scalar subqueries."""
+    @cached_property
+    def _window_month_bounds(self):
         return dimensions.window_month_range(self.raw.workforce_events, self.calendar_start, self.calendar_end)
 
+    def window_month_bounds(self):
+        """First and last window month starts as date literals."""
+        return self._window_month_bounds
+
     # facts
     @cached_property
     def fact_events(self) -> DataFrame:

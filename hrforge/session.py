@@ -54,8 +54,10 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/hrforge/{purpose}/run-{uuid.uuid4().hex}"
 
 
-def checkpoint(spark: SparkSession, df):
-    """Cut a long lineage with a reliable checkpoint in the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return df.checkpoint(eager=True)
+def checkpoint(spark: SparkSession, df, purpose: str = "stage"):
+    """Cut a long lineage by writing ``df`` once as Parquet to a fresh folder below the shared root
+    and reading it back: later uses read stored rows, and a lost executor re-reads them instead of
+    recomputing the lineage."""
+    path = run_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
