@@ -371,6 +371,11 @@ def review_schedule(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spells.review_schedule(raw.employees, raw.performance_ratings)
 
 
+def pay_review_schedule(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return spells.pay_review_schedule(raw.employees, raw.compensation)
+
+
 def regrettable_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
     return spells.regrettable_risk(raw.workforce_events, raw.employees, raw.succession_plan)

@@ -111,8 +111,8 @@ def salary_roll(compensation: DataFrame, employees: DataFrame, jobs: DataFrame)
         "employee_id", "comp_id", "effective_date", "salary", "compa_ratio",
         (F.col("salary") / F.lag("salary").over(w) - F.lit(1.0)).alias("raise_pct"),
     )
-    mid = employees.distinct().select("employee_id", "job_id").join(
-        F.broadcast(jobs.distinct().select("job_id", "band_midpoint")), "job_id", "left"
+    mid = lookup_join(
+        employees.distinct().select("employee_id", "job_id"), jobs.distinct().select("job_id", "band_midpoint"), "job_id"
     ).groupBy("employee_id").agg(F.max("band_midpoint").alias("_mid"))
     per_emp = steps.groupBy("employee_id").agg(
         F.sort_array(F.collect_list(F.struct("effective_date", "comp_id", "salary", "compa_ratio", "raise_pct"))).alias("_s")

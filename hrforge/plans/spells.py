@@ -17,6 +17,7 @@ CENSOR_AT = dt.date(2025, 1, 1)
 REVIEW_FROM = dt.date(2021, 1, 1)
 REVIEW_UNTIL = dt.date(2026, 1, 1)
 REVIEW_EVERY_MONTHS = 6
+PAY_FROM = dt.date(2019, 1, 1)
 REGRETTABLE_SHARE = 0.30
 
 
@@ -83,6 +84,24 @@ def window_censoring(employees: DataFrame, window_end: dt.date = CENSOR_AT) -> D
     )
 
 
+def recurring_dates(
+    spells: DataFrame, every: int, start: dt.date, until: dt.date, first_k: int = 1
+) -> DataFrame:
+    """Rows (spell row, k, date) for the dates ``hire_date + every x k`` months, k = first_k, first_k
+    + 1, ..., each added to the hire date directly (a day past the month's end clamps to its last
+    day), kept inside ``[start, until)`` and before the exit. The k range is derived per row, so an
+    early hire does not generate decades of discarded dates."""
+    emp = spells.filter(F.col("hire_date").isNotNull())
+    hi_k = F.floor(dates.months_crossed("hire_date", F.lit(until)) / every) + 1
+    lo_k = F.greatest(F.floor(dates.months_crossed("hire_date", F.lit(start)) / every) - 1, F.lit(first_k))
+    ks = F.when(hi_k >= lo_k, F.sequence(lo_k.cast("int"), hi_k.cast("int"))).otherwise(F.array().cast("array<int>"))
+    rows = emp.withColumn("k", F.explode(ks)).withColumn("scheduled_date", F.add_months("hire_date", F.col("k") * every))
+    return rows.filter(
+        (F.col("scheduled_date") >= F.lit(start)) & (F.col("scheduled_date") < F.lit(until))
+        & (F.col("exit_date").isNull() | (F.col("scheduled_date") < F.col("exit_date")))
+    )
+
+
 def review_schedule(
     employees: DataFrame,
     ratings: DataFrame,
@@ -90,28 +109,36 @@ def review_schedule(
     until: dt.date = REVIEW_UNTIL,
     every: int = REVIEW_EVERY_MONTHS,
 ) -> DataFrame:
-    """Expected review dates every ``every`` months of tenure (each added to the hire date directly,
-    clamped to month end) inside ``[start, until)`` and before the exit, and whether a review of that
-    employee is recorded on the date."""
-    emp = employees.distinct().filter(F.col("hire_date").isNotNull())
-    last_k = F.floor(dates.months_crossed("hire_date", F.lit(until)) / every) + 1
-    first_k = F.greatest(F.floor(dates.months_crossed("hire_date", F.lit(start)) / every) - 1, F.lit(1))
-    ks = F.when(last_k >= first_k, F.sequence(first_k.cast("int"), last_k.cast("int"))).otherwise(F.array().cast("array<int>"))
-    rows = emp.select("employee_id", "hire_date", "exit_date", F.explode(ks).alias("k"))
-    rows = rows.withColumn("review_date", F.add_months("hire_date", F.col("k") * every)).filter(
-        (F.col("review_date") >= F.lit(start)) & (F.col("review_date") < F.lit(until))
-        & (F.col("exit_date").isNull() | (F.col("review_date") < F.col("exit_date")))
-    )
-    done = ratings.select("employee_id", "review_date").filter(F.col("review_date").isNotNull()).distinct()
-    done = done.withColumn("has_review", F.lit(True))
-    out = rows.join(done, ["employee_id", "review_date"], "left")
+    """Expected review dates every ``every`` months of tenure inside ``[start, until)`` and before the
+    exit, and whether a review of that employee is recorded on the date."""
+    rows = recurring_dates(employees.distinct().select("employee_id", "hire_date", "exit_date"), every, start, until)
+    done = ratings.select("employee_id", F.col("review_date").alias("scheduled_date")).filter(
+        F.col("scheduled_date").isNotNull()
+    ).distinct().withColumn("has_review", F.lit(True))
+    out = rows.join(done, ["employee_id", "scheduled_date"], "left")
     return out.select(
-        "employee_id", "review_date",
+        "employee_id", F.col("scheduled_date").alias("review_date"),
         F.when(F.col("k") % 2 == 1, "MID").otherwise("YEAR_END").alias("review_cycle"),
         F.coalesce("has_review", F.lit(False)).alias("has_review"),
     )
 
 
+def pay_review_schedule(
+    employees: DataFrame, compensation: DataFrame, start: dt.date = PAY_FROM, until: dt.date = REVIEW_UNTIL
+) -> DataFrame:
+    """Expected pay records at hire and on every anniversary inside ``[start, until)`` and before the
+    exit, and whether a pay record of that employee carries exactly that effective date."""
+    rows = recurring_dates(employees.distinct().select("employee_id", "hire_date", "exit_date"), 12, start, until, first_k=0)
+    done = compensation.select("employee_id", F.col("effective_date").alias("scheduled_date")).filter(
+        F.col("scheduled_date").isNotNull()
+    ).distinct().withColumn("has_record", F.lit(True))
+    out = rows.join(done, ["employee_id", "scheduled_date"], "left")
+    return out.select(
+        "employee_id", F.col("scheduled_date").alias("expected_date"), F.col("k").cast("long").alias("anniversary"),
+        F.coalesce("has_record", F.lit(False)).alias("has_record"),
+    )
+
+
 def regrettable_risk(events: DataFrame, employees: DataFrame, plans: DataFrame) -> DataFrame:
     """Likelihood that a voluntary exit is regrettable, from tier, criticality and bench strength:
     min(0.95, 0.05 + 0.15 x max(0, tier - 2) + 0.20 if critical + 0.20 if no successor)."""
