@@ -74,8 +74,12 @@ def survey_signals(surveys: DataFrame, snapshots: Sequence[dt.date]) -> DataFram
     snaps = _snap_array(snapshots)
     d = F.col("survey_date")
     cat = F.col("response_category")
-    bucket = F.element_at(F.filter(snaps, lambda s: s >= d), 1)
     dated = surveys.filter(d.isNotNull() & (d <= F.lit(max(snapshots))))
+    if len(set(snapshots)) == 1:
+        # One snapshot: every dated response counts once, no interval bookkeeping.
+        bucket = F.lit(max(snapshots))
+    else:
+        bucket = F.element_at(F.filter(snaps, lambda s: s >= d), 1)
     pre = dated.groupBy("employee_id", bucket.alias("_b")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(cat == "PROMOTER").alias("p"),
@@ -85,13 +89,16 @@ def survey_signals(surveys: DataFrame, snapshots: Sequence[dt.date]) -> DataFram
         F.sum("manager_relationship_score").alias("ms"),
         F.count("manager_relationship_score").alias("mc"),
     )
-    spread = pre.select(
-        "employee_id", F.explode(F.filter(snaps, lambda s: s >= F.col("_b"))).alias("snapshot_date"),
-        "n", "p", "q", "es", "ec", "ms", "mc",
-    )
-    acc = spread.groupBy("employee_id", "snapshot_date").agg(
-        *[F.sum(c).alias(c) for c in ["n", "p", "q", "es", "ec", "ms", "mc"]]
-    )
+    if len(set(snapshots)) == 1:
+        acc = pre.withColumnRenamed("_b", "snapshot_date")
+    else:
+        spread = pre.select(
+            "employee_id", F.explode(F.filter(snaps, lambda s: s >= F.col("_b"))).alias("snapshot_date"),
+            "n", "p", "q", "es", "ec", "ms", "mc",
+        )
+        acc = spread.groupBy("employee_id", "snapshot_date").agg(
+            *[F.sum(c).alias(c) for c in ["n", "p", "q", "es", "ec", "ms", "mc"]]
+        )
     return acc.select(
         "employee_id", "snapshot_date",
         F.round(F.lit(100.0) * (F.col("p") - F.col("q")) / F.col("n")).cast("long").alias("enps"),
