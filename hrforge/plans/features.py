@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from hrforge.functions import dates
 from hrforge.functions.codes import VOLUNTARY
-from hrforge.operators.contract import ColumnSpec, Contract, split_not_null, tag_columns
+from hrforge.operators.contract import ColumnSpec, Contract, conform, split_not_null
 from hrforge.operators.joins import asof_latest, lookup_join
 from hrforge.plans.warehouse import Warehouse
 
@@ -183,8 +183,9 @@ def attrition_features(
     asof: bool = False,
     history: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """(published rows, quarantined rows) under the feature contract, with column tags attached."""
-    rows = tag_columns(feature_rows(wh, snapshots, asof, history), FEATURE_CONTRACT)
+    """(published rows, quarantined rows) under the feature contract: a drift in column names, order
+    or types fails here, before anything is written; column tags are attached."""
+    rows = conform(feature_rows(wh, snapshots, asof, history), FEATURE_CONTRACT)
     return split_not_null(rows, FEATURE_CONTRACT)
 
 

@@ -131,3 +131,29 @@ def test_quarterly_snapshots_equal_single_builds(spark, tmp_path):
         one, _ = features.attrition_features(wh, [s])
         single += one.collect()
     assert sorted(map(str, many.collect())) == sorted(map(str, single))
+
+
+def test_rerunning_one_snapshot_replaces_only_its_partition(spark, tmp_path):
+    from hrforge.sources.sinks import publish
+
+    emps = [employee("A", "2021-05-01"), employee("B", "2022-02-01")]
+    folder = write_raw(spark, str(tmp_path / "raw"), employees=emps, jobs=JOBS)
+    wh = Warehouse.at(spark, folder)
+    root = str(tmp_path / "wh")
+    all_snaps, _ = features.attrition_features(wh, [D("2022-01-01"), D("2022-04-01"), D("2022-07-01")])
+    publish(all_snaps, root, "marts", "attrition_features", partition_by=["snapshot_date"], replace_partitions=True)
+    again, _ = features.attrition_features(wh, [D("2022-04-01")])
+    publish(again.filter("employee_id = 'A'"), root, "marts", "attrition_features", partition_by=["snapshot_date"], replace_partitions=True)
+    back = spark.read.parquet(f"{root}/marts/attrition_features")
+    got = sorted((str(r["snapshot_date"]), r["employee_id"]) for r in back.collect())
+    assert got == [("2022-01-01", "A"), ("2022-04-01", "A"), ("2022-07-01", "A"), ("2022-07-01", "B")]
+    tags = {f.name: f.metadata.get("mutability") for f in back.schema.fields}
+    assert tags["tenure_months"] == "slowly_mutable" and tags["voluntary_exit_label"] == "label"
+
+
+def test_contract_drift_fails(spark):
+    from hrforge.operators.contract import ContractViolation, conform
+
+    df = spark.createDataFrame([("A", 1)], "employee_id string, tenure_months int")
+    with pytest.raises(ContractViolation):
+        conform(df, features.FEATURE_CONTRACT)
