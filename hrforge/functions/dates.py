@@ -46,6 +46,14 @@ def months_crossed(start: str | Column, end: str | Column) -> Column:
     return (F.lit(12) * (F.year(e) - F.year(s)) + F.month(e) - F.month(s)).cast("long")
 
 
+def snapshot_anchor(date: str | dt.date | None = None, months_back: int = 12) -> Column:
+    """The given snapshot date, or, when it is missing or empty, the date ``months_back`` months
+    before today (so that the forward label window has closed)."""
+    if date in (None, ""):
+        return F.add_months(F.current_date(), -months_back)
+    return as_date(date)
+
+
 def age_years(birth: str | Column, at: str | Column) -> Column:
     """Age as the nearest whole number of years: days / 365.25, rounded half away from zero."""
     return F.round(F.datediff(_c(at), _c(birth)) / F.lit(365.25)).cast("long")

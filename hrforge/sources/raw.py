@@ -39,6 +39,36 @@ def coerce_date(col: str | Column, lenient: bool) -> Column:
     return F.try_to_date(c) if lenient else F.to_date(c)
 
 
+def coerce(df: DataFrame, name: str, lenient: bool = False) -> DataFrame:
+    """Cast text columns of an export to the table's declared types. Dates parse strictly (a bad
+    value fails the job) unless ``lenient``, where a bad date becomes NULL; booleans read
+    ``True``/``False`` and keep NULL for an empty field."""
+    out = []
+    for f in RAW_SCHEMAS[name].fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() == "date":
+            out.append(coerce_date(c.cast("string"), lenient).alias(f.name))
+        elif f.dataType.typeName() == "boolean":
+            out.append(F.when(F.lower(F.trim(c.cast("string"))) == "true", True)
+                       .when(F.lower(F.trim(c.cast("string"))) == "false", False).alias(f.name))
+        else:
+            out.append(c.cast(f.dataType).alias(f.name))
+    return df.select(*out)
+
+
+def require(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Fail the job on a NULL in any of ``columns`` (the Parquet and CSV readers do not enforce
+    nullability themselves)."""
+    return df.select(
+        *[
+            F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL in required column {c}"))).otherwise(F.col(c)).alias(c)
+            if c in columns
+            else F.col(c)
+            for c in df.columns
+        ]
+    )
+
+
 def write_csv(tables: dict[str, DataFrame], root: str) -> None:
     """One headered CSV dataset per table."""
     for name, df in tables.items():

@@ -157,3 +157,41 @@ def test_contract_drift_fails(spark):
     df = spark.createDataFrame([("A", 1)], "employee_id string, tenure_months int")
     with pytest.raises(ContractViolation):
         conform(df, features.FEATURE_CONTRACT)
+
+
+def test_history_headcount_sums_to_trend(spark, data_root):
+    from hrforge import jobs
+
+    folder = str(data_root / "sf0.01")
+    by_hist = {}
+    for r in jobs.headcount_by_history(spark, folder).collect():
+        by_hist[r["month_start"]] = by_hist.get(r["month_start"], 0) + r["headcount"]
+    trend = {r["month_start"]: r["headcount"] for r in jobs.workforce_trend(spark, folder).collect() if r["headcount"]}
+    assert by_hist == trend
+
+
+def test_breakdown_company_rows_equal_kpis(spark, data_root):
+    from hrforge import jobs
+
+    folder = str(data_root / "sf0.01")
+    kpis = {r["quarter_start"]: (r["avg_headcount"], r["hire_count"], r["total_term_count"]) for r in jobs.workforce_kpis(spark, folder).collect()}
+    rows = jobs.workforce_breakdown(spark, folder).filter("grouping_level = 'all'").collect()
+    allq = {r["quarter_start"]: (r["avg_headcount"], r["hire_count"], r["total_term_count"]) for r in rows}
+    assert allq.keys() <= kpis.keys()
+    assert all(allq[q] == pytest.approx(kpis[q]) for q in allq)
+
+
+def test_require_and_coerce(spark):
+    from pyspark.errors import PySparkException
+
+    from hrforge.sources.raw import coerce, require
+
+    text = spark.createDataFrame([("D1", "Data"), (None, "Ops")], "dept_id string, dept_name string")
+    with pytest.raises(PySparkException):
+        require(text, ["dept_id"]).collect()
+    jobs_text = spark.createDataFrame(
+        [("J1", "T", "IC1", "F", "True", "STANDARD", "75000"), ("J2", "T", "IC1", "F", "", "STANDARD", "75000")],
+        ",".join(f"c{i} string" for i in range(7)),
+    ).toDF("job_id", "job_title", "job_level", "job_family", "is_critical_role", "skill_scarcity_tier", "band_midpoint")
+    got = [(r["is_critical_role"], r["band_midpoint"]) for r in coerce(jobs_text, "jobs").collect()]
+    assert got == [(True, 75000), (None, 75000)]
