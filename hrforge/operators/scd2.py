@@ -24,19 +24,20 @@ def open_end() -> Column:
     return F.timestamp_seconds(F.lit(int((dt.date(9999, 12, 31) - dt.date(1970, 1, 1)).days) * 86400))
 
 
-def split_conflicts(rows: DataFrame, key: str, at: str) -> tuple[DataFrame, DataFrame]:
-    """Within each load, exact repeats count once and a key sent with differing rows is skipped.
-
-    Returns (one row per key and load, skipped (key, load) pairs). One aggregate decides both: a
-    key's rows in a load are all equal exactly when their smallest and largest values agree.
-    """
+def load_groups(rows: DataFrame, key: str, at: str) -> DataFrame:
+    """One row per (key, load) with the load's row for that key and ``_same``: whether every row the
+    load sent for the key is identical (exact repeats count once). A key's rows in a load are all
+    equal exactly when their smallest and largest values agree, so one aggregate decides it."""
     cols = [c for c in rows.columns if c not in (key, at)]
     row = F.struct(*[F.col(c) for c in cols])
     agg = rows.groupBy(key, at).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    clean = agg.filter(same).select(key, at, *[F.col(f"_lo.{c}").alias(c) for c in cols])
-    skipped = agg.filter(~same).select(key, at)
-    return clean, skipped
+    return agg.select(key, at, *[F.col(f"_lo.{c}").alias(c) for c in cols], F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same"))
+
+
+def split_conflicts(rows: DataFrame, key: str, at: str) -> tuple[DataFrame, DataFrame]:
+    """(one row per key and load, skipped (key, load) pairs whose load sent differing rows)."""
+    groups = load_groups(rows, key, at)
+    return groups.filter("_same").drop("_same"), groups.filter(~F.col("_same")).select(key, at)
 
 
 def _changed(tracked: Sequence[str], w: Window) -> Column:

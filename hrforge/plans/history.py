@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hrforge.functions import dates
 from hrforge.functions.codes import NO_DEPT, NO_LOC, NO_MGR
-from hrforge.operators.scd2 import apply_loads, split_conflicts
+from hrforge.operators.scd2 import apply_loads, load_groups
 from hrforge.operators.stock import active_months
 
 KEY = "employee_id"
@@ -82,22 +82,27 @@ class HistoryStore:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Apply every load in ``rows`` later than the last committed one, in time order, write the
-        result as a new version and commit it. Rerunning with the same rows adds nothing."""
+        result as a new version and commit it. Rerunning with the same rows adds nothing.
+
+        The pending loads are grouped once per (key, load) and written to the version's staging
+        folder; the history, the skipped keys and the commit record all read that copy."""
         head = self.head()
         pending = rows if head is None else rows.filter(F.col("at") > F.lit(head["last_at"]))
-        clean, skipped = split_conflicts(pending, KEY, "at")
-        stats = pending.agg(F.max("at").alias("last_at"), F.count_distinct("at").alias("loads")).first()
-        if stats["last_at"] is None:
-            return self.read() if head is not None else self._empty()
-        prior = self.read()
-        history = apply_loads(clean, KEY, "at", TRACKED, HISTORY_COLUMNS, prior)
         version = 1 if head is None else head["version"] + 1
         path = f"{self.root}/versions/v{version:06d}-{uuid.uuid4().hex}"
+        load_groups(pending, KEY, "at").write.mode("errorifexists").parquet(f"{path}_loads")
+        groups = self.spark.read.parquet(f"{path}_loads")
+        stats = groups.agg(
+            F.max("at").alias("last_at"), F.count_distinct("at").alias("loads"), F.count_if(~F.col("_same")).alias("skipped")
+        ).first()
+        if stats["last_at"] is None:
+            return self.read() if head is not None else self._empty()
+        clean = groups.filter("_same").drop("_same")
+        history = apply_loads(clean, KEY, "at", TRACKED, HISTORY_COLUMNS, self.read())
         history.write.mode("errorifexists").parquet(path)
-        skipped.write.mode("errorifexists").parquet(f"{path}_skipped")
-        n_skipped = self.spark.read.parquet(f"{path}_skipped").count()
+        groups.filter(~F.col("_same")).select(KEY, "at").write.mode("errorifexists").parquet(f"{path}_skipped")
         record = self.spark.createDataFrame(
-            [(version, path, stats["last_at"], stats["loads"], n_skipped)],
+            [(version, path, stats["last_at"], stats["loads"], stats["skipped"])],
             "version long, path string, last_at timestamp, loads long, skipped long",
         )
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/v{version:06d}")
