@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from hrforge.functions import dates
 from hrforge.functions.codes import TERM_TYPES, VOLUNTARY
-from hrforge.operators.joins import lookup_join
 from hrforge.operators.stats import fixed_bins, js_distance, kaplan_meier, spearman
 from hrforge.plans.pay import latest_compa_ratio
 from hrforge.session import checkpoint

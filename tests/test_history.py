@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from hrforge.operators.scd2 import open_end
 from hrforge.plans.history import HistoryStore, employee_history, snapshot_run
 from hrforge.sources.schemas import RAW_SCHEMAS
@@ -94,4 +92,3 @@ def test_snapshot_run_is_idempotent(spark, scratch):
     opened = {r["employee_id"]: r["dept_id_safe"] for r in first if r["valid_to"] == T(9999, 12, 31)}
     assert opened == {"E1": "D7", "E3": "__NO_DEPT__"}
     assert spark.range(1).select(open_end().alias("t")).first()["t"] == T(9999, 12, 31)
-    assert F is not None
