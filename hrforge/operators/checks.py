@@ -13,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hrforge.operators.joins import lookup_join
-
 RESULT_SCHEMA = "table_name string, column_name string, test string, failing_rows bigint"
 
 
@@ -112,5 +110,3 @@ def smallest_keys(keys: DataFrame, col: str, n: int = 5) -> DataFrame:
     top = keys.select(col).filter(F.col(col).isNotNull()).distinct().orderBy(col).limit(n)
     return top.agg(F.sort_array(F.collect_list(col)).alias("sample_keys"))
 
-
-__all__ = ["Test", "run_tests", "duplicate_keys", "orphan_rows", "coverage", "smallest_keys", "lookup_join"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrforge.functions.codes import enps_category, pay_band, potential_flag
-from hrforge.operators.checks import Test, orphan_rows, run_tests, smallest_keys
+from hrforge.operators.checks import Test, run_tests, smallest_keys
 from hrforge.operators.joins import lookup_join, orphans
 from hrforge.sources.raw import RawTables
 from hrforge.sources.schemas import MODEL_TABLES, RAW_SCHEMAS
@@ -178,8 +178,3 @@ def derived_code_checks(raw: RawTables) -> DataFrame:
     out = s.unionByName(r).unionByName(p)
     return out.filter(F.col("stored").isNotNull() & F.col("expected").isNotNull() & (F.col("stored") != F.col("expected")))
 
-
-__all__ = [
-    "source_tests", "foreign_key_integrity", "events_before_hire", "same_day_events", "under_age_hires",
-    "timeline_checks", "derived_code_checks", "orphan_rows",
-]

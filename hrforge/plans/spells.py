@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrforge.functions import dates
-from hrforge.functions.codes import HIRE, INVOLUNTARY, TERM_TYPES, VOLUNTARY, key_hash
+from hrforge.functions.codes import HIRE, TERM_TYPES, VOLUNTARY, key_hash
 
 WINDOW_START = dt.date(2021, 1, 1)
 CENSOR_AT = dt.date(2025, 1, 1)
@@ -195,8 +195,3 @@ def regrettable_calibration(events: DataFrame, share: float = REGRETTABLE_SHARE,
     calibrated = F.when(F.col("flipped"), ~F.col("_true")).otherwise(F.col("_true"))
     return out.select("event_id", "is_regrettable", calibrated.alias("calibrated"), "flipped")
 
-
-__all__ = [
-    "events_from_spells", "event_reconciliation", "window_censoring", "review_schedule", "regrettable_risk",
-    "regrettable_calibration", "INVOLUNTARY",
-]
