@@ -194,18 +194,21 @@ def attrition_features_quarterly(spark: SparkSession, raw_dir: str, warehouse_ro
     return read_published(spark, root, "marts", "attrition_features", schema=published.schema)
 
 
-def _history_store(spark: SparkSession) -> HistoryStore:
-    return HistoryStore(spark, run_folder(spark, "employee_history"))
+def _history_store(spark: SparkSession, store_root: str | None) -> HistoryStore:
+    return HistoryStore(spark, store_root or run_folder(spark, "employee_history"))
 
 
-def employee_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Type 2 history from the monthly extracts, built in a fresh versioned store."""
-    return history.employee_history(_history_store(spark), RawTables(spark, raw_dir).employee_updates)
+def employee_history(spark: SparkSession, raw_dir: str, store_root: str | None = None) -> DataFrame:
+    """Type 2 history from the monthly extracts. With ``store_root`` the versioned store there is
+    extended (a rerun applies only loads after the last committed one); without it a fresh store is
+    built."""
+    return history.employee_history(_history_store(spark, store_root), RawTables(spark, raw_dir).employee_updates)
 
 
-def employee_snapshot_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+def employee_snapshot_run(spark: SparkSession, raw_dir: str, store_root: str | None = None) -> DataFrame:
+    """The history from the extracts, then the current employees table merged in as one more load."""
     raw = RawTables(spark, raw_dir)
-    store = _history_store(spark)
+    store = _history_store(spark, store_root)
     history.employee_history(store, raw.employee_updates)
     return history.snapshot_run(store, raw.employees)
 

@@ -59,7 +59,7 @@ def benchmark_metrics(raw: RawTables, years: float = YEARS) -> DataFrame:
     n_emp = employees.agg(F.count(F.lit(1))).scalar()
     attrition = _metric(
         events, "annual_attrition",
-        F.count_if(F.col("event_type").isin(*TERM_TYPES)) / n_emp / F.lit(years),
+        F.try_divide(F.count_if(F.col("event_type").isin(*TERM_TYPES)).cast("double"), n_emp * F.lit(years)),
     )
     vol = events.filter((F.col("event_type") == VOLUNTARY) & F.col("is_regrettable").isNotNull())
     regret = _metric(vol, "regrettable_share", F.coalesce(F.try_divide(F.count_if("is_regrettable"), F.count(F.lit(1))), F.lit(0.0)))
