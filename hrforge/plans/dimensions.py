@@ -17,16 +17,16 @@ CALENDAR_END = dt.date(2027, 1, 1)
 
 def dim_department(departments: DataFrame) -> DataFrame:
     """Departments as exported plus one sentinel row for employees without a department."""
-    spark = departments.sparkSession
-    sentinel = spark.createDataFrame([(NO_DEPT, SENTINEL_NAME)], "dept_id string, dept_name string")
+    sentinel = departments.sparkSession.range(1).select(
+        F.lit(NO_DEPT).alias("dept_id"), F.lit(SENTINEL_NAME).alias("dept_name")
+    )
     return departments.distinct().select("dept_id", "dept_name").unionByName(sentinel)
 
 
 def dim_location(locations: DataFrame) -> DataFrame:
-    spark = locations.sparkSession
-    sentinel = spark.createDataFrame(
-        [(NO_LOC, SENTINEL_NAME, "UNKNOWN", "UNKNOWN")],
-        "location_id string, location_name string, location_type string, region string",
+    sentinel = locations.sparkSession.range(1).select(
+        F.lit(NO_LOC).alias("location_id"), F.lit(SENTINEL_NAME).alias("location_name"),
+        F.lit("UNKNOWN").alias("location_type"), F.lit("UNKNOWN").alias("region"),
     )
     cols = ["location_id", "location_name", "location_type", "region"]
     return locations.distinct().select(*cols).unionByName(sentinel)
