@@ -19,6 +19,8 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     is remembered for the same plan over the same input files."""
     key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     if key not in _SIZE_CHECKS:
+        if len(_SIZE_CHECKS) >= 1024:
+            _SIZE_CHECKS.clear()
         _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
     return _SIZE_CHECKS[key]
 
