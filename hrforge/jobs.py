@@ -220,6 +220,14 @@ def headcount_by_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return history.headcount_by_history(wh.employees, hist, first, last)
 
 
+def headcount_by_location(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly headcount per location in force at each month start, from the Type 2 history."""
+    wh = _wh(spark, raw_dir)
+    hist = employee_history(spark, raw_dir)
+    first, last = wh.window_month_bounds()
+    return history.headcount_by_history(wh.employees, hist, first, last, attribute="location_id_safe")
+
+
 def attrition_features_asof(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     hist = employee_history(spark, raw_dir)

@@ -130,22 +130,26 @@ def _ceil_date(ts):
     return F.when(dates.midnight_utc(day) == ts, day).otherwise(F.date_add(day, 1))
 
 
-def version_months(history: DataFrame, first_month, last_month) -> DataFrame:
-    """(employee_id, month_start, dept_id_safe) for each window month start whose midnight UTC falls in
+def version_months(history: DataFrame, first_month, last_month, attribute: str = "dept_id_safe") -> DataFrame:
+    """(employee_id, month_start, attribute) for each window month start whose midnight UTC falls in
     a version's ``[valid_from, valid_to)``."""
     lo = F.greatest(dates.next_month_start(_ceil_date(F.col("valid_from"))), first_month)
     hi_excl = dates.next_month_start(_ceil_date(F.col("valid_to")))
     hi = F.least(F.add_months(hi_excl, -1), last_month)
     return history.select(
-        KEY, F.explode(dates.month_starts_between(lo, hi)).alias("month_start"), "dept_id_safe"
+        KEY, F.explode(dates.month_starts_between(lo, hi)).alias("month_start"), attribute
     )
 
 
-def headcount_by_history(employees: DataFrame, history: DataFrame, first_month, last_month) -> DataFrame:
-    """Monthly headcount per department in force at each month start according to the history."""
+def headcount_by_history(
+    employees: DataFrame, history: DataFrame, first_month, last_month, attribute: str = "dept_id_safe"
+) -> DataFrame:
+    """Monthly headcount per value of a history ``attribute`` (department by default, or location)
+    in force at each month start according to the history; no version covering the month gives
+    NULL."""
     months = employees.select(
         KEY, F.explode(active_months(employees, "hire_date", "exit_date", first_month, last_month)).alias("month_start")
     )
-    org = version_months(history, first_month, last_month)
+    org = version_months(history, first_month, last_month, attribute)
     rows = months.join(org, [KEY, "month_start"], "left")
-    return rows.groupBy("month_start", "dept_id_safe").agg(F.count(F.lit(1)).alias("headcount"))
+    return rows.groupBy("month_start", attribute).agg(F.count(F.lit(1)).alias("headcount"))
