@@ -149,6 +149,12 @@ def enps_by_department(spark: SparkSession, raw_dir: str) -> DataFrame:
     return metrics.enps_by_department(_wh(spark, raw_dir).fact_surveys)
 
 
+def survey_participation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    first, last = wh.window_month_bounds()
+    return metrics.survey_participation(wh.employees, wh.surveys, first, last)
+
+
 def manager_team_attrition(spark: SparkSession, raw_dir: str) -> DataFrame:
     return metrics.manager_team_attrition(_wh(spark, raw_dir).employees)
 

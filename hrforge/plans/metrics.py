@@ -1,5 +1,6 @@
 """Dashboard measures computed from the marts: workforce KPIs, trend and breakdown, attrition KPIs and
-decompositions, succession coverage, eNPS by department and manager team attrition.
+decompositions, succession coverage, eNPS and survey participation by department and manager team
+attrition.
 
 Headcount is a stock: it is summed across groups within a month and averaged across the months of a
 period (a window month without rows counts as zero), never summed over months.
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hrforge.functions import dates
 from hrforge.functions.codes import VOLUNTARY
+from hrforge.operators.stock import active_months
 
 SNAPSHOT = dt.date(2024, 7, 1)
 
@@ -182,3 +184,21 @@ def manager_team_attrition(employees: DataFrame, at: dt.date = SNAPSHOT, months:
         (F.col("voluntary_exits_12m") / F.col("team_size")).alias("exit_rate"),
         F.coalesce(F.col("manager_active"), F.lit(False)).alias("manager_active"),
     )
+
+
+def survey_participation(employees: DataFrame, surveys: DataFrame, first_month, last_month) -> DataFrame:
+    """Quarterly pulse participation per current department: employee rows active at each window
+    quarter start, and how many of them answered at least once during that quarter."""
+    months = employees.select(
+        "employee_id", "dept_id",
+        F.explode(active_months(employees, "hire_date", "exit_date", first_month, last_month)).alias("m"),
+    )
+    active = months.filter(F.col("m") == dates.quarter_start("m")).withColumnRenamed("m", "quarter_start")
+    answered = surveys.filter(F.col("survey_date").isNotNull()).select(
+        "employee_id", dates.quarter_start("survey_date").alias("quarter_start")
+    ).distinct().withColumn("_answered", F.lit(True))
+    rows = active.join(answered, ["employee_id", "quarter_start"], "left")
+    agg = rows.groupBy("quarter_start", "dept_id").agg(
+        F.count(F.lit(1)).alias("active_count"), F.count_if(F.col("_answered")).alias("respondents")
+    )
+    return agg.select("*", (F.col("respondents") / F.col("active_count")).alias("participation_rate"))
