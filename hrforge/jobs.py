@@ -155,6 +155,12 @@ def survey_participation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return metrics.survey_participation(wh.employees, wh.surveys, first, last)
 
 
+def attrition_by_tenure_band(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    first, last = wh.window_month_bounds()
+    return metrics.attrition_by_tenure_band(wh.employees, first, last)
+
+
 def manager_team_attrition(spark: SparkSession, raw_dir: str) -> DataFrame:
     return metrics.manager_team_attrition(_wh(spark, raw_dir).employees)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hrforge.functions import dates
 from hrforge.functions.codes import VOLUNTARY
-from hrforge.operators.stock import active_months
+from hrforge.operators.stock import active_months, monthly_stock
 
 SNAPSHOT = dt.date(2024, 7, 1)
 
@@ -202,3 +202,50 @@ def survey_participation(employees: DataFrame, surveys: DataFrame, first_month,
         F.count(F.lit(1)).alias("active_count"), F.count_if(F.col("_answered")).alias("respondents")
     )
     return agg.select("*", (F.col("respondents") / F.col("active_count")).alias("participation_rate"))
+
+
+# Tenure bands (label, first month of tenure, first month after the band) for the band measures.
+TENURE_BANDS = [("<1y", 0, 12), ("1-2y", 12, 24), ("2-5y", 24, 60), ("5y+", 60, None)]
+
+
+def attrition_by_tenure_band(employees: DataFrame, first_month, last_month) -> DataFrame:
+    """Yearly voluntary and involuntary exit rates per tenure band against the band's average
+    monthly headcount. Each employment spell is cut into band segments at its anniversaries, so the
+    stock per band comes from the same +1/-1 delta operator as the workforce overview and no
+    people x months table is built. Exits are the spells' own exit dates inside window months."""
+    spells = employees.filter(F.col("hire_date").isNotNull())
+    segs = []
+    for band, lo, hi in TENURE_BANDS:
+        start = F.add_months("hire_date", lo)
+        end = F.add_months("hire_date", hi) if hi is not None else F.lit(None).cast("date")
+        stop = F.when(F.col("exit_date").isNull(), end).when(end.isNull(), F.col("exit_date")).otherwise(F.least(end, F.col("exit_date")))
+        segs.append(F.struct(F.lit(band).alias("b"), start.alias("s"), stop.alias("e")))
+    parts = spells.select(F.explode(F.array(*segs)).alias("x")).select(
+        F.col("x.b").alias("tenure_band"), F.col("x.s").alias("seg_start"), F.col("x.e").alias("seg_end")
+    ).filter(F.col("seg_end").isNull() | (F.col("seg_start") < F.col("seg_end")))
+    stock = monthly_stock(parts, "seg_start", "seg_end", first_month, last_month, by=["tenure_band"])
+    months = employees.sparkSession.range(1).select(F.explode(dates.month_starts_between(first_month, last_month)).alias("month_start"))
+    per_year = stock.groupBy(F.year("month_start").cast("long").alias("year"), "tenure_band").agg(F.sum("headcount").alias("_hc"))
+    n_months = months.groupBy(F.year("month_start").cast("long").alias("year")).agg(F.count(F.lit(1)).alias("_n"))
+
+    ex = spells.filter(F.col("exit_date").isNotNull() & F.col("exit_type").isin("term_voluntary", "term_involuntary"))
+    ex = ex.filter(dates.month_start("exit_date").between(first_month, last_month))
+    tenure = F.when(F.col("exit_date") < F.add_months("hire_date", 12), "<1y").when(
+        F.col("exit_date") < F.add_months("hire_date", 24), "1-2y"
+    ).when(F.col("exit_date") < F.add_months("hire_date", 60), "2-5y").otherwise("5y+")
+    exits = ex.groupBy(F.year("exit_date").cast("long").alias("year"), tenure.alias("tenure_band")).agg(
+        F.count_if(F.col("exit_type") == VOLUNTARY).alias("voluntary_exits"),
+        F.count_if(F.col("exit_type") != VOLUNTARY).alias("involuntary_exits"),
+    )
+    cells = per_year.join(exits, ["year", "tenure_band"], "full").join(F.broadcast(n_months), "year", "inner")
+    avg = (F.coalesce(F.col("_hc"), F.lit(0)) / F.col("_n")).alias("avg_headcount")
+    out = cells.select(
+        "year", "tenure_band", avg,
+        F.coalesce("voluntary_exits", F.lit(0)).cast("long").alias("voluntary_exits"),
+        F.coalesce("involuntary_exits", F.lit(0)).cast("long").alias("involuntary_exits"),
+    )
+    return out.select(
+        "*",
+        _rate(F.col("voluntary_exits"), F.col("avg_headcount")).alias("voluntary_rate"),
+        _rate(F.col("involuntary_exits"), F.col("avg_headcount")).alias("involuntary_rate"),
+    )
