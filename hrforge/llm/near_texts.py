@@ -61,8 +61,8 @@ def _sets(words: int):
 
 def _candidates(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """Pairs (a, b), a < b, of ids that some tree puts close together."""
-    twice = F.concat("signature", "signature")
-    keys = F.array(*[F.struct(*[F.xxhash64(F.lit(t), F.slice(twice, t * DEPTH + 1, n)).alias(f"k{n}") for n in LEVELS]) for t in range(TREES)])
+    texts = texts.select("id", F.concat("signature", "signature").alias("twice"))
+    keys = F.array(*[F.struct(*[F.xxhash64(F.lit(t), F.slice("twice", t * DEPTH + 1, n)).alias(f"k{n}") for n in LEVELS]) for t in range(TREES)])
     members = texts.select("id", F.explode(keys).alias("k")).select("id", "k.*")
     sizes = members.groupBy(f"k{LEVELS[0]}").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = checkpoint(spark, members.join(sizes, f"k{LEVELS[0]}"), "regions")
@@ -107,7 +107,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     equal = F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda x: x))
     likely = (equal >= int(TREES * DEPTH * (percent / 100 - 0.18))) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
     pairs = checkpoint(spark, pairs.where(likely).select("a", "b"), "candidates")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # texts meet the ids in a shuffle at any size; the ids grow with the table and aren't broadcast
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     sets = checkpoint(spark, docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets(words), "id long, hashes array<long>"), "shingles")
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("hashes").alias(f"set_{end}")), end)
