@@ -89,7 +89,7 @@ def spearman(df: DataFrame, a: str, b: str, min_rows: int = 10) -> DataFrame:
     """One row: n, rho (Pearson correlation of tie-averaged ranks, NULL under ``min_rows`` rows or for
     a constant column) and ``t = rho * sqrt((n - 2) / (1 - rho^2))``."""
     pairs = df.select(F.col(a).cast("double").alias("_a"), F.col(b).cast("double").alias("_b"))
-    pairs = pairs.filter(F.col("_a").isNotNull() & F.col("_b").isNotNull())
+    pairs = pairs.filter(F.col("_a").isNotNull() & F.col("_b").isNotNull() & ~F.isnan("_a") & ~F.isnan("_b"))
     ra = average_ranks(pairs, "_a", "_ra")
     rb = average_ranks(pairs, "_b", "_rb")
     # The rank tables hold one row per distinct value; AQE broadcasts them when their measured size

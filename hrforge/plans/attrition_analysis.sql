@@ -6,7 +6,8 @@ j AS (SELECT DISTINCT * FROM jobs),
 term AS (
   SELECT DISTINCT ev.event_id, ev.employee_id, ev.event_date AS exit_date, ev.event_type AS exit_type,
          ev.is_regrettable, ev.event_type = 'term_voluntary' AS is_voluntary_term,
-         ev.event_type = 'term_involuntary' AS is_involuntary_term, e.dept_id, e.job_id
+         ev.event_type = 'term_involuntary' AS is_involuntary_term, e.dept_id, e.job_id,
+         e.location_id AS fact_location, e.gender AS fact_gender, e.perf_tier AS fact_tier
   FROM ev LEFT JOIN emp e ON e.employee_id = ev.employee_id
   WHERE ev.event_type IN ('term_voluntary', 'term_involuntary')
 ),

@@ -68,10 +68,12 @@ def day_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
 def window_month_range(
     events: DataFrame, calendar_start: dt.date = CALENDAR_START, calendar_end: dt.date = CALENDAR_END
 ) -> tuple[Column, Column]:
-    """First and last month start of the calendar days inside the observation window."""
+    """First and last month start of the calendar days inside the observation window; NULL, so no
+    months, when the log has no hire or no dated event."""
     lo, hi = window_bounds(events)
-    first = dates.month_start(F.greatest(lo, F.lit(calendar_start)))
-    last = dates.month_start(F.least(hi, F.date_sub(F.lit(calendar_end), 1)))
+    known = lo.isNotNull() & hi.isNotNull()
+    first = F.when(known, dates.month_start(F.greatest(lo, F.lit(calendar_start))))
+    last = F.when(known, dates.month_start(F.least(hi, F.date_sub(F.lit(calendar_end), 1))))
     return first, last
 
 

@@ -2,9 +2,10 @@
 current employees table, and headcount by the organisation in force at each month start.
 
 The history lives in a versioned store: every application of loads writes a new version folder and
-then a small commit record naming it and the last load applied. Readers take the newest committed
-version, so a version is never overwritten while it is read, and a run that stops before its commit
-leaves the store as it was; the next run resumes after the last committed load.
+then a small commit record naming it. Readers take the newest committed version, so a version is never
+overwritten while it is read, and a run that stops before its commit leaves the store as it was. Applied
+loads stay stored beside their version; a load that arrives after later ones is merged in its place by
+replaying the loads of the employees it holds.
 """
 
 from __future__ import annotations
@@ -33,7 +34,9 @@ SNAPSHOT_RUN_AT = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 def load_rows(records: DataFrame, at: str | None = "extracted_at", at_value: dt.datetime | None = None) -> DataFrame:
     """Map employee records to history rows with sentinel-filled ``*_safe`` columns and a load time
-    ``at`` (taken from a column, or one fixed instant in UTC for a snapshot run)."""
+    ``at`` (taken from a column, or one fixed instant in UTC for a snapshot run). ``record`` is a digest
+    of the whole record, by which records that differ in any column conflict."""
+    whole = F.xxhash64(*[F.struct(F.col(c), F.col(c).isNull()) for c in records.columns])
     at_col = F.col(at) if at_value is None else F.timestamp_seconds(
         F.lit(int(at_value.replace(tzinfo=dt.timezone.utc).timestamp()))
     )
@@ -43,6 +46,7 @@ def load_rows(records: DataFrame, at: str | None = "extracted_at", at_value: dt.
         F.coalesce("manager_id", F.lit(NO_MGR)).alias("manager_id_safe"),
         F.coalesce("location_id", F.lit(NO_LOC)).alias("location_id_safe"),
         at_col.alias("at"),
+        whole.alias("record"),
     )
 
 
@@ -80,29 +84,44 @@ class HistoryStore:
             return None
         return self.spark.read.parquet(f"{head['path']}_skipped")
 
+    def _applied(self) -> DataFrame | None:
+        """The stored loads of all committed versions, one row per key and load."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        return self.spark.read.parquet(*[f"{r['path']}_loads" for r in commits.select("path").collect()])
+
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Apply every load in ``rows`` later than the last committed one, in time order, write the
-        result as a new version and commit it. Rerunning with the same rows adds nothing.
+        """Apply every load in ``rows`` that is not in the store yet, write the result as a new version
+        and commit it. Loads may come in any order; rerunning with the same rows adds nothing.
 
-        The pending loads are grouped once per (key, load) and written to the version's staging
-        folder; the history, the skipped keys and the commit record all read that copy."""
-        head = self.head()
-        pending = rows if head is None else rows.filter(F.col("at") > F.lit(head["last_at"]))
+        The pending loads are grouped once per (key, load) and written beside the version; the history,
+        the skipped keys, the commit record and later replays all read that copy."""
+        head, applied = self.head(), self._applied()
+        pending = rows if applied is None else rows.join(applied.select("at").distinct(), "at", "left_anti")
         version = 1 if head is None else head["version"] + 1
         path = f"{self.root}/versions/v{version:06d}-{uuid.uuid4().hex}"
         load_groups(pending, KEY, "at").write.mode("errorifexists").parquet(f"{path}_loads")
         groups = self.spark.read.parquet(f"{path}_loads")
         stats = groups.agg(
-            F.max("at").alias("last_at"), F.count_distinct("at").alias("loads"), F.count_if(~F.col("_same")).alias("skipped")
+            F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count_distinct("at").alias("loads"),
+            F.count_if(~F.col("_same")).alias("skipped"),
         ).first()
         if stats["last_at"] is None:
             return self.read() if head is not None else self._empty()
-        clean = groups.filter("_same").drop("_same")
-        history = apply_loads(clean, KEY, "at", TRACKED, HISTORY_COLUMNS, self.read())
+        last_at = stats["last_at"] if head is None else max(stats["last_at"], head["last_at"])
+        if head is None or stats["first_at"] > head["last_at"]:
+            history = apply_loads(groups.filter("_same"), KEY, "at", TRACKED, HISTORY_COLUMNS, self.read())
+        else:
+            keys = groups.select(KEY).distinct()
+            replayed = applied.unionByName(groups).filter("_same").join(keys, KEY, "left_semi")
+            history = self.read().join(keys, KEY, "left_anti").unionByName(
+                apply_loads(replayed, KEY, "at", TRACKED, HISTORY_COLUMNS)
+            )
         history.write.mode("errorifexists").parquet(path)
         groups.filter(~F.col("_same")).select(KEY, "at").write.mode("errorifexists").parquet(f"{path}_skipped")
         record = self.spark.createDataFrame(
-            [(version, path, stats["last_at"], stats["loads"], stats["skipped"])],
+            [(version, path, last_at, stats["loads"], stats["skipped"])],
             "version long, path string, last_at timestamp, loads long, skipped long",
         )
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/v{version:06d}")

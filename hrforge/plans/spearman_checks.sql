@@ -9,7 +9,7 @@ latest AS (SELECT employee_id, compa_ratio FROM (
   FROM c WHERE effective_date IS NOT NULL AND compa_ratio IS NOT NULL) x WHERE rn = 1),
 terms AS (SELECT employee_id, event_type, is_regrettable FROM ev WHERE event_type IN ('term_voluntary', 'term_involuntary')),
 frame AS (
-  SELECT m.modal_rating, l.compa_ratio, t.event_type, t.is_regrettable,
+  SELECT e.employee_id, m.modal_rating, l.compa_ratio,
          CASE WHEN t.employee_id IS NOT NULL THEN 1 ELSE 0 END AS is_terminated
   FROM emp e JOIN modes m ON m.employee_id = e.employee_id JOIN latest l ON l.employee_id = e.employee_id
   LEFT JOIN terms t ON t.employee_id = e.employee_id
@@ -17,8 +17,8 @@ frame AS (
 pairs AS (
   SELECT 'terminated' AS pair, CAST(modal_rating AS DOUBLE) AS a, CAST(is_terminated AS DOUBLE) AS b FROM frame
   UNION ALL SELECT 'compa_ratio', modal_rating, compa_ratio FROM frame
-  UNION ALL SELECT 'regrettable', modal_rating, CASE WHEN is_regrettable THEN 1.0 ELSE 0.0 END FROM frame
-    WHERE event_type = 'term_voluntary' AND is_regrettable IS NOT NULL
+  UNION ALL SELECT 'regrettable', modal_rating, CASE WHEN v.is_regrettable THEN 1.0 ELSE 0.0 END
+    FROM frame JOIN terms v ON v.employee_id = frame.employee_id AND v.event_type = 'term_voluntary' AND v.is_regrettable IS NOT NULL
 ),
 ranked AS (
   SELECT pair,

@@ -226,13 +226,13 @@ def spearman_checks(raw: RawTables) -> DataFrame:
     frame = emp.join(modes, "employee_id", "inner").join(ratio, "employee_id", "inner")
     frame = frame.join(terms, "employee_id", "left").withColumn(
         "is_terminated", F.when(F.col("_type").isNotNull(), 1).otherwise(0)
-    ).select("modal_rating", "compa_ratio", "is_terminated", "_type", "is_regrettable")
+    ).select("employee_id", "modal_rating", "compa_ratio", "is_terminated")
     # The frame feeds six rank computations; one reliable checkpoint in the shared folder keeps them
     # from recomputing the joins.
     frame = checkpoint(raw.spark, frame)
-    regret = frame.filter((F.col("_type") == VOLUNTARY) & F.col("is_regrettable").isNotNull()).withColumn(
-        "_r", F.col("is_regrettable").cast("int")
-    )
+    # every frame row meets every voluntary exit of its employee
+    exits = terms.filter((F.col("_type") == VOLUNTARY) & F.col("is_regrettable").isNotNull())
+    regret = frame.join(exits, "employee_id").withColumn("_r", F.col("is_regrettable").cast("int"))
     checks = [
         ("terminated", spearman(frame, "modal_rating", "is_terminated"), F.col("rho") < -0.05),
         ("compa_ratio", spearman(frame, "modal_rating", "compa_ratio"), F.col("rho") > 0.05),

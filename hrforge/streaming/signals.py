@@ -1,13 +1,8 @@
-"""Continuously maintained aggregates over streams of the event log and the survey responses.
+"""Aggregates kept up to date from streams of the event log and the survey responses.
 
-Monthly flows: events are grouped by the month of ``event_date`` with no watermark on that date, so
-an event recorded months late still lands in its month; the month state is small and bounded by the
-calendar. Copies of an event (same ``event_id``, identical rows, hence the same ``recorded_at``) are
-removed with a watermark on the arrival time ``recorded_at``, which keeps that state bounded.
-
-Survey signals: responses have no arrival time, so a copy may arrive at any time; duplicates are
-removed against state kept for every ``survey_id`` and the per-employee sums are kept in state. Both
-results are changelogs keyed by month or employee.
+Each micro-batch lands its new rows in stored files, in the columns that the result needs. The result is
+aggregated from those files with copies (same ``event_id`` or ``survey_id``) counted once. So a row counts
+whenever it arrives, in whatever order the files are read, and the stream keeps no state of its own.
 """
 
 from __future__ import annotations
@@ -17,12 +12,14 @@ from pyspark.sql import functions as F
 
 from hrforge.functions import dates
 from hrforge.functions.codes import HIRE, INVOLUNTARY, VOLUNTARY
-from hrforge.streaming.sources import read_changelog, read_table_stream, run_to_completion
+from hrforge.streaming.sources import land, landed, read_table_stream
 
-ARRIVAL_DELAY = "7 days"
+FILES_PER_BATCH = 1000
 
-FLOW_COLUMNS = ["hire_count", "voluntary_term_count", "involuntary_term_count"]
-SIGNAL_COLUMNS = ["responses", "enps", "engagement_score", "manager_relationship_score", "last_survey_date"]
+EVENT_COLUMNS = ["event_id", "event_date", "event_type"]
+SURVEY_COLUMNS = [
+    "survey_id", "employee_id", "survey_date", "response_category", "engagement_score", "manager_relationship_score",
+]
 
 
 def event_flows(events: DataFrame) -> DataFrame:
@@ -36,16 +33,14 @@ def event_flows(events: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_events_stream(events: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    return events.withWatermark("recorded_at", delay).dropDuplicatesWithinWatermark(["event_id"])
-
-
-def run_event_flows(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> DataFrame:
-    """Run the monthly-flow stream over the event files in ``folder`` and return the result."""
-    stream = dedupe_events_stream(read_table_stream(spark, folder, "workforce_events"))
-    result = event_flows(stream)
-    run_to_completion(result, sink, checkpoint)
-    return read_changelog(spark, sink, ["month_start"], FLOW_COLUMNS, result.schema)
+def run_event_flows(
+    spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Land the event files in ``folder`` that are new since the last run and return the monthly flows
+    of all events landed so far."""
+    stream = read_table_stream(spark, folder, "workforce_events", files_per_batch).select(*EVENT_COLUMNS)
+    land(stream, sink, checkpoint)
+    return event_flows(landed(spark, sink, stream.schema).dropDuplicates(["event_id"]))
 
 
 def survey_sums(responses: DataFrame) -> DataFrame:
@@ -75,8 +70,10 @@ def survey_signals(responses: DataFrame) -> DataFrame:
     return finish_signals(survey_sums(responses))
 
 
-def run_survey_signals(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> DataFrame:
-    stream = read_table_stream(spark, folder, "survey_responses").dropDuplicates(["survey_id"])
-    result = survey_signals(stream)
-    run_to_completion(result, sink, checkpoint)
-    return read_changelog(spark, sink, ["employee_id"], SIGNAL_COLUMNS, result.schema)
+def run_survey_signals(
+    spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Land the new survey files and return every respondent's signals over all landed responses."""
+    stream = read_table_stream(spark, folder, "survey_responses", files_per_batch).select(*SURVEY_COLUMNS)
+    land(stream, sink, checkpoint)
+    return survey_signals(landed(spark, sink, stream.schema).dropDuplicates(["survey_id"]))

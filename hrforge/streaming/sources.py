@@ -1,17 +1,14 @@
-"""Streaming sources and a restartable changelog sink.
+"""Streaming sources and a restartable landing sink.
 
-A stream reads the files of one table as they land in a folder. Results are written by
-``foreachBatch`` as one changelog partition per micro-batch (``epoch=<id>``), rewritten as a whole if
-that batch is replayed after a failure, so the sink is idempotent. Readers take the newest row per key.
+A stream reads the files of one table as they land in a folder. ``land`` stores each micro-batch as one
+folder (``epoch=<id>``), rewritten as a whole if that batch is replayed after a failure, so no row is
+stored twice or lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hrforge.sources.schemas import RAW_SCHEMAS
@@ -27,19 +24,15 @@ def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_ba
     return reader.parquet(f"{folder.rstrip('/')}/{table}*")
 
 
-def changelog_writer(sink: str) -> Callable[[DataFrame, int], None]:
+def land(stream: DataFrame, sink: str, checkpoint: str) -> None:
+    """Store everything available now below ``sink``, then stop. Restarting with the same checkpoint
+    resumes after the last committed batch."""
+
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
 
-    return write
-
-
-def run_to_completion(result: DataFrame, sink: str, checkpoint: str, output_mode: str = "update") -> None:
-    """Process everything available now, then stop. Restarting with the same checkpoint resumes
-    after the last committed batch."""
     query = (
-        result.writeStream.outputMode(output_mode)
-        .foreachBatch(changelog_writer(sink))
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -47,11 +40,9 @@ def run_to_completion(result: DataFrame, sink: str, checkpoint: str, output_mode
     query.awaitTermination()
 
 
-def read_changelog(spark: SparkSession, sink: str, keys: Sequence[str], columns: Sequence[str], schema: StructType) -> DataFrame:
-    """The newest version of each key across all committed micro-batches (empty before the first)."""
+def landed(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """All rows stored below ``sink`` (none before the first batch)."""
     try:
-        log = spark.read.parquet(sink)
+        return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
     except AnalysisException:
-        return spark.createDataFrame([], schema).select(*keys, *columns)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("epoch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns])
+        return spark.createDataFrame([], schema)

@@ -92,3 +92,26 @@ def test_snapshot_run_is_idempotent(spark, scratch):
     opened = {r["employee_id"]: r["dept_id_safe"] for r in first if r["valid_to"] == T(9999, 12, 31)}
     assert opened == {"E1": "D7", "E3": "__NO_DEPT__"}
     assert spark.range(1).select(open_end().alias("t")).first()["t"] == T(9999, 12, 31)
+
+
+def test_loads_in_any_order_give_the_same_history(spark, scratch):
+    # Invented extracts: E1 moves twice, E2 appears only in the extract that arrives last.
+    first, second, third = T(2024, 1, 1, 2), T(2024, 2, 1, 2), T(2024, 3, 1, 2)
+    rows = [extract(first), extract(second, dept="D2"), extract(second, eid="E2", dept="D9"), extract(third)]
+    frame = updates(spark, rows)
+    at_once = employee_history(HistoryStore(spark, f"{scratch}/once"), frame)
+    store = HistoryStore(spark, f"{scratch}/late")
+    for at in (third, first, second, second):
+        late = employee_history(store, updates(spark, [r for r in rows if r[0] == at]))
+    assert sorted(map(str, late.collect())) == sorted(map(str, at_once.collect()))
+    assert late.count() == 4
+
+
+def test_snapshot_skips_rows_that_differ_in_any_column(spark, scratch):
+    # Invented employee rows: X is exported twice with another pay ratio, Y twice the same.
+    base = dict.fromkeys(RAW_SCHEMAS["employees"].fieldNames())
+    rows = [base | {"employee_id": k, "first_name": "A", "last_name": "B", "birth_date": dt.date(1990, 1, 1), "age_at_hire": 30, "compa_ratio": c}
+            for k, c in (("X", 1.0), ("X", 1.1), ("Y", 1.0), ("Y", 1.0))]
+    frame = spark.createDataFrame([tuple(r.values()) for r in rows], RAW_SCHEMAS["employees"])
+    out = snapshot_run(HistoryStore(spark, f"{scratch}/s"), frame)
+    assert [r["employee_id"] for r in out.collect()] == ["Y"]

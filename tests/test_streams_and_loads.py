@@ -53,6 +53,16 @@ def test_event_flows_stream_late_rows_and_restart(spark, scratch):
     assert batch == second
 
 
+def test_event_flows_stream_counts_files_in_any_order(spark, scratch):
+    # Invented hires, one file a month, read one at a time with the newest first.
+    for i, month in enumerate((11, 3, 7, 1)):
+        row = event(f"C{month}", f"E{month}", f"2024-{month:02d}-05", "hire", recorded=f"2024-{month:02d}-06 08:00:00")
+        frame = spark.createDataFrame([tuple(row.values())], RAW_SCHEMAS["workforce_events"])
+        frame.coalesce(1).write.parquet(f"{scratch}/in/workforce_events-{i}.parquet")
+    out = signals.run_event_flows(spark, f"{scratch}/in", f"{scratch}/s/sink", f"{scratch}/s/ck", files_per_batch=1)
+    assert flows(out.collect()) == {dt.date(2024, m, 1): (1, 0, 0) for m in (1, 3, 7, 11)}
+
+
 def test_survey_signals_stream_equals_batch(spark, scratch):
     # Invented responses; the kiosk-like account holds most of them and one response is re-sent.
     rows = [(f"S{i}", "K" if i % 4 else f"E{i}", dt.date(2024, 1, 1 + i % 20), i % 11,
