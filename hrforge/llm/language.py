@@ -110,17 +110,18 @@ def train(docs: DataFrame, per_language: int = 300, steps: int = 150) -> Model:
         parts = [r["text"], r["text"][:60]]  # whole texts and short openings, as short texts occur too
         for counts, found in map(ngram_counts, parts):
             if found:
-                x.append(counts)
+                x.append(np.sqrt(counts / counts.sum()).astype(np.float32))
                 y.append(languages.index(r["lang"]))
     codes = code_words(len(languages))
-    x = np.array(x).reshape(-1, FEATURES)
-    scale = 1 / (np.sqrt(x / np.maximum(x.sum(axis=1, keepdims=True), 1)).std(axis=0) + 0.02) if len(x) else np.ones(FEATURES)
-    x = _normal(x, scale).astype(np.float32)
+    x = np.array(x, np.float32).reshape(-1, FEATURES)
+    scale = 1 / (x.std(axis=0) + 0.02) if len(x) else np.ones(FEATURES)
+    x *= scale.astype(np.float32)
+    x = np.c_[x, np.ones(len(x), np.float32)]
     share = np.bincount(y, minlength=len(languages)).astype(float) if y else np.ones(len(languages))
     row_weight = (1 / np.maximum(share, 1))[y][:, None] / len(languages) if y else np.zeros((0, 1))
     target = codes[y] if y else np.zeros((0, codes.shape[1]))
     weights = np.zeros((FEATURES + 1, codes.shape[1]), np.float32)
-    rate = 4.0 / max(1.0, float((x * x).sum(axis=1).mean()) if len(x) else 1.0)
+    rate = 4.0 / max(1.0, float(np.einsum("ij,ij->", x, x)) / max(1, len(x)))
     for _ in range(steps if len(x) else 0):
         pull = -target / (1 + np.exp(np.clip(target * (x @ weights), -30, 30))) * row_weight
         pull = pull.astype(np.float32)
