@@ -94,6 +94,16 @@ def code_words(n: int, seed: int = 3) -> np.ndarray:
     return draw[:, np.abs(draw.sum(axis=0)) < n].astype(float)
 
 
+def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Roots of the n-gram shares of whole texts and of their openings, as short texts occur too."""
+    for batch in batches:
+        for doc_id, text, lang in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            found = [(part, counts) for part, (counts, letters) in enumerate(map(ngram_counts, (text, text[:60]))) if letters]
+            shares = [np.sqrt(counts / counts.sum()).astype(np.float32).tobytes() for _, counts in found]
+            columns = [pa.array([doc_id] * len(found), pa.int64()), pa.array([part for part, _ in found], pa.int32()), pa.array([lang] * len(found), pa.string()), pa.array(shares, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "part", "lang", "shares"])
+
+
 def train(docs: DataFrame, per_language: int = 300, steps: int = 150) -> Model:
     """Learn from at most ``per_language`` texts of each language in ``docs`` (doc_id, text, lang)."""
     docs = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
@@ -104,19 +114,17 @@ def train(docs: DataFrame, per_language: int = 300, steps: int = 150) -> Model:
         chosen = some if chosen is None else chosen.union(some)
     if chosen is None:
         return Model([], np.zeros((0, 1)), np.zeros((FEATURES + 1, 1)), np.ones(FEATURES))
-    rows = docs.join(F.broadcast(chosen.distinct()), "doc_id").orderBy("doc_id").collect()  # bounded by per_language
-    x, y = [], []
-    for r in rows:
-        parts = [r["text"], r["text"][:60]]  # whole texts and short openings, as short texts occur too
-        for counts, found in map(ngram_counts, parts):
-            if found:
-                x.append(np.sqrt(counts / counts.sum()).astype(np.float32))
-                y.append(languages.index(r["lang"]))
+    sample = docs.join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "text", "lang")
+    rows = sample.mapInArrow(_shares, "doc_id long, part int, lang string, shares binary").orderBy("doc_id", "part").toArrow()  # bounded by per_language
+    place = {lang: i for i, lang in enumerate(languages)}
+    y = [place[lang] for lang in rows.column("lang").to_pylist()]
+    x = np.ones((len(y), FEATURES + 1), np.float32)
+    for i, shares in enumerate(rows.column("shares")):
+        x[i, :-1] = np.frombuffer(shares.as_buffer(), np.float32)
+    del rows
     codes = code_words(len(languages))
-    x = np.array(x, np.float32).reshape(-1, FEATURES)
-    scale = 1 / (x.std(axis=0) + 0.02) if len(x) else np.ones(FEATURES)
-    x *= scale.astype(np.float32)
-    x = np.c_[x, np.ones(len(x), np.float32)]
+    scale = 1 / (x[:, :-1].std(axis=0) + 0.02) if len(x) else np.ones(FEATURES)
+    x[:, :-1] *= scale.astype(np.float32)
     share = np.bincount(y, minlength=len(languages)).astype(float) if y else np.ones(len(languages))
     row_weight = (1 / np.maximum(share, 1))[y][:, None] / len(languages) if y else np.zeros((0, 1))
     target = codes[y] if y else np.zeros((0, codes.shape[1]))

@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hrforge.llm.tables import bounded_sample
+from hrforge.session import checkpoint
 
 WINDOW_WORDS = 4
 DICTIONARY_BYTES = 800
@@ -36,25 +36,30 @@ def _words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def _contexts(texts: list[str]) -> dict[str, int]:
-    """In how many different surroundings each word occurs; copies of a text add nothing."""
-    seen = defaultdict(set)
-    for text in texts:
-        words = _words(text)
-        for before, word in zip(["", *words], words, strict=False):
-            seen[word].add(before)
-    return {w: len(s) for w, s in seen.items()}
+def _contexts(texts: DataFrame) -> DataFrame:
+    """word, ordinary, toxic: in how many different surroundings each word occurs in either kind of
+    ``texts`` (toxic, text); copies of a text add nothing."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                words = _words(text)
+                pairs = list(set(zip(["", *words], words, strict=False)))
+                before, word = [p[0] for p in pairs], [p[1] for p in pairs]
+                yield pa.RecordBatch.from_arrays([pa.array([kind] * len(pairs), pa.int64()), pa.array(before, pa.string()), pa.array(word, pa.string())], names=["toxic", "before", "word"])
+
+    seen = texts.select(F.col("toxic").cast("long"), "text").mapInArrow(run, "toxic long, before string, word string").distinct()
+    return seen.groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic"))
 
-def _dictionary(own: dict[str, int], other: dict[str, int]) -> bytes:
-    """Wording much likelier in one kind of text, the strongest last, where it costs least to refer to."""
-    n_own, n_other = sum(own.values()) or 1, sum(other.values()) or 1
-    weight = {}
-    for word, n in own.items():
-        ratio = n / n_own * n_other / (other.get(word, 0) + 0.5)
-        if len(word) >= 4 and ratio > 8 and (support := n * math.log(ratio)) >= EVIDENCE:
-            weight[word] = support
-    return "".join(f" {w}" for w in sorted(weight, key=lambda w: (weight[w], w))).encode()[-DICTIONARY_BYTES:] + b" "
+
+def _dictionary(contexts: DataFrame, own: str, other: str, totals: Row) -> bytes:
+    """Wording much likelier in one kind of text, the strongest last, where it costs least to refer to.
+    Only as many words as a dictionary can hold reach the driver."""
+    ratio = F.col(own) / F.lit(totals[own] or 1) * F.lit(totals[other] or 1) / (F.col(other) + 0.5)
+    strong = contexts.where((F.length("word") >= 4) & (F.col(own) > 0)).withColumn("ratio", ratio).where("ratio > 8")
+    strong = strong.select("word", (F.col(own) * F.log("ratio")).alias("support")).where(F.col("support") >= EVIDENCE)
+    best = strong.orderBy(F.desc("support"), F.desc("word")).limit(DICTIONARY_BYTES // 5 + 1).collect()
+    return "".join(f" {r['word']}" for r in reversed(best)).encode()[-DICTIONARY_BYTES:] + b" "
 
 
 @dataclass
@@ -108,26 +113,40 @@ def _calibrate(x: np.ndarray, y: np.ndarray, share: float, steps: int = 2000) ->
     return mean, spread, w
 
 
+def _measured(model: Model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = model.compressors()
+        for batch in batches:
+            found = [features(t.as_py(), *pair) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], names=["doc_id", "features"])
+
+    return run
+
+
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Model:
     """Learn from at most ``per_class`` toxic and twice as many ordinary texts of ``docs`` (doc_id, text)
     with a label in ``labels`` (doc_id, toxic). Half of them make the dictionaries, half calibrate.
+    Texts stay in Spark; the driver gets the words of the dictionaries and a few numbers for each text.
 
     With no text of one class, every text gets the share of toxic labels as its score."""
     labels = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     chosen = bounded_sample(labels.where("toxic = 1"), "doc_id", per_class).union(bounded_sample(labels.where("toxic = 0"), "doc_id", 2 * per_class))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()  # at most 3 x per_class rows
-    kinds = [[r["text"] or "" for r in rows if r["toxic"] == k] for k in (0, 1)]
+    turn = F.row_number().over(Window.partitionBy("toxic").orderBy("doc_id")) % 2  # over at most 3 x per_class ids
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("teaches", turn == 1)), "doc_id")
+    sample = checkpoint(docs.sparkSession, sample, "toxicity")
     share = counts.get(1, 0) / max(1, sum(counts.values()))
-    contexts = [_contexts(k[::2]) for k in kinds]
-    model = Model(_dictionary(contexts[1], contexts[0]), _dictionary(contexts[0], contexts[1]), np.zeros(1), np.ones(1), np.zeros(1))
+    contexts = checkpoint(docs.sparkSession, _contexts(sample.where("teaches")), "toxicity")
+    totals = contexts.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).first()
+    model = Model(_dictionary(contexts, "toxic", "ordinary", totals), _dictionary(contexts, "ordinary", "toxic", totals), np.zeros(1), np.ones(1), np.zeros(1))
     size = min(len(model.toxic), len(model.ordinary))
     if size > 1:  # dictionaries of one length treat wording that they lack alike
         model.toxic, model.ordinary = model.toxic[-size:], model.ordinary[-size:]
-    pair = model.compressors()
-    held = [(features(t, *pair), k) for k in (0, 1) for t in kinds[k][1::2]]
-    x, y = np.array([f for f, _ in held] or [features("", *pair)]), np.array([k for _, k in held] or [0])
+    held = sample.where("NOT teaches").select("doc_id", "text").mapInArrow(_measured(model), "doc_id long, features array<double>")
+    held = held.join(chosen, "doc_id").orderBy("toxic", "doc_id").select("features", "toxic").collect()
+    x = np.array([r["features"] for r in held] or [features("", *model.compressors())])
+    y = np.array([r["toxic"] for r in held] or [0])
     if y.min() == y.max():
         model.mean, model.spread = np.zeros(x.shape[1]), np.ones(x.shape[1])
         odds = min(max(share, 1e-6), 1 - 1e-6)
