@@ -5,15 +5,16 @@ cluster's shared checkpoint folder) and return the published table read back."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hrforge.operators.contract import check_contract
-from hrforge.plans import build, features, history, marts, metrics, model, parity, pay, quality, spells, validation
+from hrforge.plans import build, features, history, marts, metrics, model, organisation, parity, pay, quality, spells, validation
 from hrforge.plans.history import HistoryStore
 from hrforge.plans.warehouse import Warehouse
 from hrforge.session import checkpoint, run_folder
-from hrforge.sources import load
+from hrforge.sources import exports, load
 from hrforge.sources.raw import RawTables
 from hrforge.sources.sinks import publish, read_published
 from hrforge.streaming import signals
@@ -190,19 +191,28 @@ def salary_roll(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # features
-def attrition_features(spark: SparkSession, raw_dir: str) -> DataFrame:
-    published, _ = features.attrition_features(_wh(spark, raw_dir))
-    return published
+def _store_features(wh: Warehouse, root: str | None, snaps: Sequence[dt.date] = (features.SNAPSHOT,), **options) -> tuple[DataFrame, str]:
+    """Compute the feature rows once, keep those that break a NOT NULL constraint in the quarantine layer
+    and return the others with the warehouse folder."""
+    root = root or run_folder(wh.spark, "warehouse")
+    published, quarantined = features.attrition_features(wh, snaps, keep=True, **options)
+    publish(quarantined, root, "quarantine", "attrition_features", partition_by=["snapshot_date"], replace_partitions=True, covers=snaps)
+    return published, root
+
+
+def attrition_features(
+    spark: SparkSession, raw_dir: str, warehouse_root: str | None = None, snapshot: dt.date = features.SNAPSHOT
+) -> DataFrame:
+    """Feature rows of the employees active on ``snapshot``."""
+    return _store_features(_wh(spark, raw_dir), warehouse_root, [snapshot])[0]
 
 
 def attrition_features_quarterly(spark: SparkSession, raw_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Feature snapshots at every quarter start 2022-2025, published with one partition per
     snapshot date (rerunning a date replaces only its partition)."""
     snaps = features.quarter_starts(dt.date(2022, 1, 1), dt.date(2025, 1, 1))
-    published, quarantined = features.attrition_features(_wh(spark, raw_dir), snaps)
-    root = warehouse_root or run_folder(spark, "warehouse")
-    publish(published, root, "marts", "attrition_features", partition_by=["snapshot_date"], replace_partitions=True)
-    publish(quarantined, root, "quarantine", "attrition_features", partition_by=["snapshot_date"], replace_partitions=True)
+    published, root = _store_features(_wh(spark, raw_dir), warehouse_root, snaps)
+    publish(published, root, "marts", "attrition_features", partition_by=["snapshot_date"], replace_partitions=True, covers=snaps)
     return read_published(spark, root, "marts", "attrition_features", schema=published.schema)
 
 
@@ -240,11 +250,33 @@ def headcount_by_location(spark: SparkSession, raw_dir: str) -> DataFrame:
     return history.headcount_by_history(wh.employees, hist, first, last, attribute="location_id_safe")
 
 
-def attrition_features_asof(spark: SparkSession, raw_dir: str) -> DataFrame:
+def attrition_features_asof(spark: SparkSession, raw_dir: str, warehouse_root: str | None = None) -> DataFrame:
     wh = _wh(spark, raw_dir)
     hist = employee_history(spark, raw_dir)
-    published, _ = features.attrition_features(wh, asof=True, history=hist)
-    return published
+    return _store_features(wh, warehouse_root, asof=True, history=hist)[0]
+
+
+def compa_ratio_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current pay position per department and job level."""
+    wh = _wh(spark, raw_dir)
+    return organisation.compa_ratio_heatmap(wh.employees, wh.raw.compensation, wh.raw.jobs)
+
+
+def span_of_control_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Direct reports per manager at each month start of the observation window."""
+    wh = _wh(spark, raw_dir)
+    return organisation.span_of_control_history(wh.employees, employee_history(spark, raw_dir), *wh.window_month_bounds())
+
+
+def workforce_movement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Quarterly headcount bridge per department."""
+    wh = _wh(spark, raw_dir)
+    return organisation.workforce_movement(wh.employees, employee_history(spark, raw_dir), wh.raw.jobs, *wh.window_month_bounds())
+
+
+def org_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Size and depth of the organisation below each manager."""
+    return organisation.org_rollup(RawTables(spark, raw_dir).employees)
 
 
 def feature_mutability(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -268,18 +300,26 @@ def feature_parity(spark: SparkSession, raw_dir: str) -> DataFrame:
     return parity.feature_parity(parity.feature_profile(a), parity.feature_profile(b))
 
 
+def require_feature_parity(build: DataFrame, other: DataFrame) -> None:
+    """Raise if the profiles of two builds of the feature table differ in any metric."""
+    compared = parity.feature_parity(parity.feature_profile(build), parity.feature_profile(other))
+    if not parity.parity_verdict(compared):
+        failed = sorted(r["metric"] for r in compared.where("NOT passed").collect())
+        raise ValueError(f"the feature builds differ in {', '.join(failed)}")
+
+
 def survey_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     return features.survey_coverage(attrition_features(spark, raw_dir))
 
 
 def voluntary_exit_model(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Train on quarterly snapshots up to 2023-07-01, evaluate on 2023-10-01 to 2024-10-01 (label
+    """Train on quarterly snapshots up to 2022-10-01, evaluate on 2023-10-01 to 2024-10-01 (label
     windows closed by the end of 2025) and score the employees active on 2025-01-01."""
     snaps = features.quarter_starts(dt.date(2022, 1, 1), dt.date(2025, 1, 1))
     published, _ = features.attrition_features(_wh(spark, raw_dir), snaps)
     # Training makes several passes over the features; a checkpoint stores them once.
     stored = checkpoint(spark, published)
-    scores, _ = model.voluntary_exit_model(stored, dt.date(2023, 7, 1), dt.date(2024, 10, 1), dt.date(2025, 1, 1))
+    scores, _ = model.voluntary_exit_model(stored, dt.date(2022, 10, 1), dt.date(2024, 10, 1), dt.date(2025, 1, 1))
     return scores
 
 
@@ -413,6 +453,12 @@ def raw_load(spark: SparkSession, raw_dir: str, warehouse_root: str | None = Non
     return load.raw_load(spark, raw_dir, warehouse_root or run_folder(spark, "warehouse"))
 
 
+def csv_load(spark: SparkSession, raw_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Export the raw tables as CSV, load the files into the raw layer and describe every column."""
+    root = warehouse_root or run_folder(spark, "warehouse")
+    return exports.csv_round_trip(RawTables(spark, raw_dir), run_folder(spark, "exports"), root)
+
+
 def warehouse_build(spark: SparkSession, raw_dir: str, warehouse_root: str | None = None) -> DataFrame:
     return build.warehouse_build(spark, raw_dir, warehouse_root or run_folder(spark, "warehouse"))
 

@@ -24,6 +24,7 @@ from hrforge.functions.codes import VOLUNTARY
 from hrforge.operators.contract import ColumnSpec, Contract, conform, split_not_null
 from hrforge.operators.joins import asof_latest, lookup_join
 from hrforge.plans.warehouse import Warehouse
+from hrforge.session import checkpoint
 
 SNAPSHOT = dt.date(2024, 7, 1)
 LABEL_MONTHS = 12
@@ -182,10 +183,14 @@ def attrition_features(
     snapshots: Sequence[dt.date] = (SNAPSHOT,),
     asof: bool = False,
     history: DataFrame | None = None,
+    keep: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """(published rows, quarantined rows) under the feature contract: a drift in column names, order
-    or types fails here, before anything is written; column tags are attached."""
+    or types fails here, before anything is written; column tags are attached. With ``keep`` the rows
+    are stored once and both parts read that copy."""
     rows = conform(feature_rows(wh, snapshots, asof, history), FEATURE_CONTRACT)
+    if keep:
+        rows = checkpoint(wh.spark, rows, "features")
     return split_not_null(rows, FEATURE_CONTRACT)
 
 

@@ -1,9 +1,9 @@
 """Retention model: a logistic regression trained on point-in-time features and their forward
 voluntary-exit label, evaluated on later snapshots and used to score active employees.
 
-Training rows are the quarterly feature snapshots whose twelve-month label window has closed; the
-split is by time (train on earlier snapshots, evaluate on later ones) so no future information leaks
-into training. Only columns tagged as features by the contract are used.
+Training rows are the quarterly feature snapshots whose twelve-month label window has closed before the
+first evaluated snapshot, so no exit counts on both sides. Of the columns that the contract tags as
+features, those that hold today's values instead of the snapshot's are left out.
 """
 
 from __future__ import annotations
@@ -19,18 +19,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hrforge.plans.features import FEATURE_CONTRACT
+from hrforge.plans.features import FEATURE_CONTRACT, LABEL_MONTHS
 
 CATEGORICAL = ["gender"]
+CURRENT_VALUES = {"performance_tier", "compa_ratio", "is_critical_role", "successor_count"}
 
 
 def feature_columns(df: DataFrame) -> list[str]:
     """Columns a model may use: tagged ``is_feature`` in the column metadata, falling back to the
-    contract when the tags are missing."""
+    contract when the tags are missing, and known at the snapshot date."""
     tagged = [f.name for f in df.schema.fields if (f.metadata or {}).get("is_feature")]
-    if tagged:
-        return tagged
-    return [c.name for c in FEATURE_CONTRACT.columns if FEATURE_CONTRACT.is_feature(c)]
+    names = tagged or [c.name for c in FEATURE_CONTRACT.columns if FEATURE_CONTRACT.is_feature(c)]
+    return [c for c in names if c not in CURRENT_VALUES]
 
 
 def prepare(df: DataFrame) -> DataFrame:
@@ -81,8 +81,11 @@ def holdout_auc(model: PipelineModel, features: DataFrame) -> float:
 
 
 def split_by_time(features: DataFrame, train_until: dt.date, test_until: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Snapshots up to ``train_until``, and those up to ``test_until`` on which all labels of the first are
+    settled."""
     s = F.col("snapshot_date")
-    return features.filter(s <= F.lit(train_until)), features.filter((s > F.lit(train_until)) & (s <= F.lit(test_until)))
+    settled = F.add_months(F.lit(train_until), LABEL_MONTHS)
+    return features.filter(s <= F.lit(train_until)), features.filter((s >= settled) & (s <= F.lit(test_until)))
 
 
 def voluntary_exit_model(
