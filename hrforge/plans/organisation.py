@@ -99,19 +99,18 @@ def org_rollup(employees: DataFrame) -> DataFrame:
     """Active employees directly and indirectly below each manager, the levels between them and whether
     the manager is part of a reporting loop.
 
-    Each round goes one reporting line further up from every employee and keeps only managers not
-    reached before, so loops end and nobody counts twice. Rounds are stored, as many as there are levels."""
+    Each round doubles the levels covered: whoever is exactly ``span`` lines up passes on all managers
+    within ``span`` lines of their own. The shortest way to a manager counts, so loops end and nobody
+    counts twice."""
     spark = employees.sparkSession
     lines = employees.where("manager_id IS NOT NULL").select("employee_id", "manager_id").distinct()
-    lines = checkpoint(spark, lines, "reporting_lines")
-    onward = lines.select(F.col("employee_id").alias("via"), F.col("manager_id").alias("next"))
-    level, newest = 1, lines
-    reached = lines.withColumn("level", F.lit(1))
-    while not newest.isEmpty():
-        level += 1
-        further = newest.join(onward, F.col("manager_id") == F.col("via")).select("employee_id", F.col("next").alias("manager_id")).distinct()
-        newest = checkpoint(spark, further.join(reached, ["employee_id", "manager_id"], "left_anti"), "reporting_lines")
-        reached = reached.unionByName(newest.withColumn("level", F.lit(level)))
+    reached, span = checkpoint(spark, lines.withColumn("level", F.lit(1)), "reporting_lines"), 1
+    while not (top := reached.where(F.col("level") == span)).isEmpty():
+        onward = reached.select(F.col("employee_id").alias("via"), F.col("manager_id").alias("next"), F.col("level").alias("more"))
+        further = top.join(onward, F.col("manager_id") == F.col("via"))
+        further = further.select("employee_id", F.col("next").alias("manager_id"), (F.col("level") + F.col("more")).alias("level"))
+        shortest = reached.unionByName(further).groupBy("employee_id", "manager_id").agg(F.min("level").alias("level"))
+        reached, span = checkpoint(spark, shortest, "reporting_lines"), 2 * span
     active = employees.where("exit_date IS NULL").select("employee_id", F.lit(True).alias("active")).distinct()
     below = F.col("active").isNotNull() & (F.col("employee_id") != F.col("manager_id"))
     return reached.join(active, "employee_id", "left").groupBy("manager_id").agg(
