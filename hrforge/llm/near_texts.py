@@ -5,7 +5,9 @@ place on, so sorting by it gives another order of the texts; texts that share th
 form a region of that tree. A region of few texts makes all its pairs candidates. A larger one is
 read deeper, value by value group, until its parts are small; at each depth on the way its most
 central text is a candidate with every member, which ties together large groups of copies without
-listing their pairs. Candidates count as links only if their full shingle sets overlap enough.
+listing their pairs. Candidates count as links only if their full shingle sets overlap enough. Texts of a
+large region that these links leave in different components are then compared with one another, so
+no link between components stays hidden behind a centre.
 """
 
 from __future__ import annotations
@@ -33,18 +35,30 @@ def _signature(hashes: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def _parities(signature: np.ndarray) -> list[int]:
+    """Lowest bits of the signature in two integers. Two texts differ in about half as large a share
+    of these bits as of their values, which a join condition can count."""
+    bits = np.zeros(128, bool)
+    bits[: len(signature)] = signature & 1
+    return np.packbits(bits).view(np.int64).tolist()
+
+
 def _profiles(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, signatures = [], [], []
+            sizes, keys, signatures, parities = [], [], [], []
             for s in shingle_sets(batch.column(1), words):
                 sizes.append(len(s))
                 # two independent 64-bit sums identify the set; equal sets give equal keys
                 keys.append([int(np.bitwise_xor.reduce(s * _FACTORS[0]).view(np.int64)), int(s.sum(dtype=np.uint64).view(np.int64))] if len(s) else None)
                 signatures.append(_signature(s) if len(s) else None)
+                parities.append(_parities(signatures[-1]) if len(s) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(signatures, pa.list_(pa.int32()))],
-                names=["doc_id", "n_shingles", "set_key", "signature"],
+                [
+                    batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(signatures, pa.list_(pa.int32())), pa.array(parities, pa.list_(pa.int64())),
+                ],
+                names=["doc_id", "n_shingles", "set_key", "signature", "parities"],
             )
 
     return run
@@ -59,13 +73,17 @@ def _sets(words: int):
     return run
 
 
-def _candidates(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of ids that some tree puts close together."""
+def _regions(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """A row for each tree and text that shares its region there: id, region keys by depth and size."""
     texts = texts.select("id", F.concat("signature", "signature").alias("twice"))
     keys = F.array(*[F.struct(*[F.xxhash64(F.lit(t), F.slice("twice", t * DEPTH + 1, n)).alias(f"k{n}") for n in LEVELS]) for t in range(TREES)])
     members = texts.select("id", F.explode(keys).alias("k")).select("id", "k.*")
     sizes = members.groupBy(f"k{LEVELS[0]}").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = checkpoint(spark, members.join(sizes, f"k{LEVELS[0]}"), "regions")
+    return checkpoint(spark, members.join(sizes, f"k{LEVELS[0]}"), "regions")
+
+
+def _candidates(spark: SparkSession, members: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of ids that some tree puts close together."""
     central = members.groupBy("id").agg(F.sum("size").alias("weight"))
     large = members.where(F.col("size") > SMALL).join(central, "id")
     pairs, level = [], members.where(F.col("size") <= SMALL)
@@ -87,6 +105,39 @@ def _candidates(spark: SparkSession, texts: DataFrame) -> DataFrame:
     return out.distinct()
 
 
+def _across(members: DataFrame, texts: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one large region whose components in ``found`` differ, without those that
+    their sizes or parities rule out."""
+    key = f"k{LEVELS[0]}"
+    large = members.where(F.col("size") > SMALL).select(key, "id").join(texts.select("id", "n_shingles", "parities"), "id")
+    large = large.join(found.withColumnRenamed("vertex", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    a, b = large.alias("a"), large.alias("b")
+    differ = sum(F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(2))
+    n = TREES * DEPTH
+    expected = n * (1 - percent / 100) / 2
+    near = differ <= expected + 4.5 * (expected * (1 - expected / n)) ** 0.5
+    alike = 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
+    apart = F.col("a.component") < F.col("b.component")
+    return a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & apart & alike & near).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
+def _confirmed(spark: SparkSession, docs: DataFrame, texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets overlap by at least ``percent``."""
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("signature").alias(f"sig_{end}"), F.col("n_shingles").alias(f"n_{end}")), end)
+    # the share of equal values estimates the overlap within about 0.04; 0.18 below the limit is safe
+    equal = F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda x: x))
+    likely = (equal >= int(TREES * DEPTH * (percent / 100 - 0.18))) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    pairs = checkpoint(spark, pairs.where(likely).select("a", "b"), "candidates")
+    # texts meet the ids in a shuffle at any size; the ids grow with the table and aren't broadcast
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
+    sets = checkpoint(spark, docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets(words), "id long, hashes array<long>"), "shingles")
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("hashes").alias(f"set_{end}")), end)
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    return pairs.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id reachable over links) and kept (whether the
     document is that one) for every row of ``docs`` (doc_id, text; other columns are ignored).
@@ -96,26 +147,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     fewer words than a shingle is one shingle. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
-    profiles = docs.mapInArrow(_profiles(words), "doc_id long, n_shingles long, set_key array<long>, signature array<int>")
+    profiles = docs.mapInArrow(_profiles(words), "doc_id long, n_shingles long, set_key array<long>, signature array<int>, parities array<long>")
     profiles = checkpoint(spark, profiles, "profiles")
-    first = profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature"))
+    first = profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(
+        F.min("doc_id").alias("id"), F.min("signature").alias("signature"), F.min("parities").alias("parities")
+    )
     first = checkpoint(spark, first, "sets")
-    pairs = _candidates(spark, first)
-    for end in ("a", "b"):
-        pairs = pairs.join(first.select(F.col("id").alias(end), F.col("signature").alias(f"sig_{end}"), F.col("n_shingles").alias(f"n_{end}")), end)
-    # the share of equal values estimates the overlap within about 0.04; 0.18 below the limit is safe
-    equal = F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda x: x))
-    likely = (equal >= int(TREES * DEPTH * (percent / 100 - 0.18))) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    pairs = checkpoint(spark, pairs.where(likely).select("a", "b"), "candidates")
-    # texts meet the ids in a shuffle at any size; the ids grow with the table and aren't broadcast
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
-    sets = checkpoint(spark, docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets(words), "id long, hashes array<long>"), "shingles")
+    members = _regions(spark, first)
+    found = components(spark, _confirmed(spark, docs, first, _candidates(spark, members), words, percent))
+    found = checkpoint(spark, found, "components")
+    more = _confirmed(spark, docs, first, _across(members, first, found, percent), words, percent)
     for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("hashes").alias(f"set_{end}")), end)
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    links = pairs.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
-    found = components(spark, links)
-    same = first.join(found, first["id"] == found["vertex"], "left").select("set_key", "n_shingles", F.coalesce("component", "id").alias("component"))
+        label = found.select(F.col("vertex").alias(end), F.col("component").alias(f"of_{end}"))
+        more = more.join(label, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
+    joined = components(spark, more.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    same = first.join(found, first["id"] == found["vertex"], "left").select("set_key", "n_shingles", F.coalesce("component", "id").alias("part"))
+    same = same.join(joined, same["part"] == joined["vertex"], "left").select("set_key", "n_shingles", F.coalesce("component", "part").alias("component"))
     out = profiles.join(same, ["set_key", "n_shingles"], "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))

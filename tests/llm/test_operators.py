@@ -28,10 +28,14 @@ def prose(seed, n):
 ODD = [None, "", " \n\t", "one", "Ünï 😀 <|endoftext|>  x", "a" * 5000, "same text here now", "same text here now"]
 
 
-def test_near_texts_equal_brute_force(spark):
+@pytest.mark.parametrize("small", [48, 3])
+def test_near_texts_equal_brute_force(spark, monkeypatch, small):
+    monkeypatch.setattr(near_texts, "SMALL", small)
     base = prose(1, 120).split()
     copies = [" ".join([*base[:i], "changed", *base[i + 1 :]]) for i in range(0, 120, 2)]
-    texts = [*ODD, " ".join(base), *copies, *(prose(s, 60) for s in range(2, 20))]
+    # each text of the chain is near the next one only
+    chain = [" ".join([*prose(99, i).split(), *base[i:]]) for i in range(0, 120, 9)]
+    texts = [*ODD, " ".join(base), *copies, *chain, *(prose(s, 60) for s in range(2, 20))]
 
     def shingles(t):
         w = (t or "").lower().split()
