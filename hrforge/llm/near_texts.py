@@ -5,14 +5,14 @@ place on, so sorting by it gives another order of the texts; texts that share th
 form a region of that tree. A region of few texts makes all its pairs candidates. A larger one is
 read deeper, value by value group, until its parts are small; at each depth on the way its most
 central text is a candidate with every member, which ties together large groups of copies without
-listing their pairs. Candidates count as links only if their full shingle sets overlap enough. Texts of a
-large region that these links leave in different components are then compared with one another, so
-no link between components stays hidden behind a centre.
+listing their pairs. Candidates count as links only if their full shingle sets overlap enough. Texts of
+large regions are then read from every other place of the signature too, and only pairs between
+different components are compared, which finds links that a centre hid. The work stays in proportion to the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,30 +35,18 @@ def _signature(hashes: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _parities(signature: np.ndarray) -> list[int]:
-    """Lowest bits of the signature in two integers. Two texts differ in about half as large a share
-    of these bits as of their values, which a join condition can count."""
-    bits = np.zeros(128, bool)
-    bits[: len(signature)] = signature & 1
-    return np.packbits(bits).view(np.int64).tolist()
-
-
 def _profiles(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, signatures, parities = [], [], [], []
+            sizes, keys, signatures = [], [], []
             for s in shingle_sets(batch.column(1), words):
                 sizes.append(len(s))
                 # two independent 64-bit sums identify the set; equal sets give equal keys
                 keys.append([int(np.bitwise_xor.reduce(s * _FACTORS[0]).view(np.int64)), int(s.sum(dtype=np.uint64).view(np.int64))] if len(s) else None)
                 signatures.append(_signature(s) if len(s) else None)
-                parities.append(_parities(signatures[-1]) if len(s) else None)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
-                    pa.array(signatures, pa.list_(pa.int32())), pa.array(parities, pa.list_(pa.int64())),
-                ],
-                names=["doc_id", "n_shingles", "set_key", "signature", "parities"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(signatures, pa.list_(pa.int32()))],
+                names=["doc_id", "n_shingles", "set_key", "signature"],
             )
 
     return run
@@ -73,17 +61,17 @@ def _sets(words: int):
     return run
 
 
-def _regions(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """A row for each tree and text that shares its region there: id, region keys by depth and size."""
-    texts = texts.select("id", F.concat("signature", "signature").alias("twice"))
-    keys = F.array(*[F.struct(*[F.xxhash64(F.lit(t), F.slice("twice", t * DEPTH + 1, n)).alias(f"k{n}") for n in LEVELS]) for t in range(TREES)])
-    members = texts.select("id", F.explode(keys).alias("k")).select("id", "k.*")
+def _regions(spark: SparkSession, texts: DataFrame, places: Iterable[int]) -> DataFrame:
+    """A row for each text (id, component, signature) and each tree, named by the place where it starts to
+    read signatures, in which the text shares its region: id, component, region keys by depth, size."""
+    read = texts.select("id", "component", F.concat("signature", "signature").alias("twice"), F.explode(F.array(*map(F.lit, places))).alias("place"))
+    members = read.select("id", "component", *[F.xxhash64("place", F.slice("twice", F.col("place") + 1, n)).alias(f"k{n}") for n in LEVELS])
     sizes = members.groupBy(f"k{LEVELS[0]}").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return checkpoint(spark, members.join(sizes, f"k{LEVELS[0]}"), "regions")
 
 
 def _candidates(spark: SparkSession, members: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of ids that some tree puts close together."""
+    """Pairs (a, b), a < b, of ids in different components that some tree puts close together."""
     central = members.groupBy("id").agg(F.sum("size").alias("weight"))
     large = members.where(F.col("size") > SMALL).join(central, "id")
     pairs, level = [], members.where(F.col("size") <= SMALL)
@@ -93,11 +81,11 @@ def _candidates(spark: SparkSession, members: DataFrame) -> DataFrame:
             sizes = large.groupBy(key).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
             large = checkpoint(spark, large.drop("size").join(sizes, key), "regions")
             level, large = large.where(F.col("size") <= SMALL), large.where(F.col("size") > SMALL)
-        group = level.groupBy(key).agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        later = F.expr("transform(ids, (x, i) -> struct(x AS a, slice(ids, i + 2, size(ids)) AS rest))")
+        group = level.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("id", "component"))).alias("ids"))
+        later = F.expr("transform(ids, (x, i) -> struct(x.id AS a, filter(slice(ids, i + 2, size(ids)), y -> y.component <> x.component).id AS rest))")
         pairs.append(group.select(F.explode(later).alias("p")).select("p.a", F.explode("p.rest").alias("b")))
-        middle = large.groupBy(key).agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
-        star = large.join(middle, key).where("id <> centre")
+        middle = large.groupBy(key).agg(F.max_by(F.struct("id", "component"), F.struct("weight", "id")).alias("middle"))
+        star = large.join(middle, key).where("component <> middle.component").select("id", F.col("middle.id").alias("centre"))
         pairs.append(star.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")))
     out = pairs[0]
     for p in pairs[1:]:
@@ -105,22 +93,6 @@ def _candidates(spark: SparkSession, members: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def _across(members: DataFrame, texts: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of one large region whose components in ``found`` differ, without those that
-    their sizes or parities rule out."""
-    key = f"k{LEVELS[0]}"
-    large = members.where(F.col("size") > SMALL).select(key, "id").join(texts.select("id", "n_shingles", "parities"), "id")
-    large = large.join(found.withColumnRenamed("vertex", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    a, b = large.alias("a"), large.alias("b")
-    differ = sum(F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(2))
-    n = TREES * DEPTH
-    expected = n * (1 - percent / 100) / 2
-    near = differ <= expected + 4.5 * (expected * (1 - expected / n)) ** 0.5
-    alike = 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
-    apart = F.col("a.component") < F.col("b.component")
-    return a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & apart & alike & near).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-
-
 def _confirmed(spark: SparkSession, docs: DataFrame, texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap by at least ``percent``."""
     for end in ("a", "b"):
@@ -147,16 +119,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     fewer words than a shingle is one shingle. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
-    profiles = docs.mapInArrow(_profiles(words), "doc_id long, n_shingles long, set_key array<long>, signature array<int>, parities array<long>")
+    profiles = docs.mapInArrow(_profiles(words), "doc_id long, n_shingles long, set_key array<long>, signature array<int>")
     profiles = checkpoint(spark, profiles, "profiles")
-    first = profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(
-        F.min("doc_id").alias("id"), F.min("signature").alias("signature"), F.min("parities").alias("parities")
-    )
+    first = profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature"))
     first = checkpoint(spark, first, "sets")
-    members = _regions(spark, first)
+    members = _regions(spark, first.withColumn("component", F.col("id")), range(0, TREES * DEPTH, DEPTH))
     found = components(spark, _confirmed(spark, docs, first, _candidates(spark, members), words, percent))
     found = checkpoint(spark, found, "components")
-    more = _confirmed(spark, docs, first, _across(members, first, found, percent), words, percent)
+    hidden = first.join(members.where(F.col("size") > SMALL).select("id").distinct(), "id")
+    hidden = hidden.join(found.withColumnRenamed("vertex", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    members = _regions(spark, hidden, [p for p in range(TREES * DEPTH) if p % DEPTH])
+    more = _confirmed(spark, docs, first, _candidates(spark, members), words, percent)
     for end in ("a", "b"):
         label = found.select(F.col("vertex").alias(end), F.col("component").alias(f"of_{end}"))
         more = more.join(label, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
