@@ -78,9 +78,23 @@ def _usable(vector: np.ndarray | None, width: int) -> np.ndarray | None:
     return v / np.sqrt(v @ v)
 
 
+def _smallest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids on the links (a, b), sorted, and for each the smallest id that these links reach from it."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(ids))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    return ids, ids[root]
+
+
 def _meet(members: pd.DataFrame, others: pd.DataFrame, filter_id: int, same: bool, cosine: float) -> pd.DataFrame:
-    """Compares the vectors of two tiles of a filter. A pair counts in the first filter it shares; the
-    link to the smallest linked vector stands for all links of a vector when components are sought."""
+    """Compares the vectors of two tiles of a filter. A pair counts in the first filter it shares; a
+    link to the smallest vector that the links of both tiles reach stands for all of them when components are sought."""
     a, b = (np.array([np.frombuffer(v) for v in part["unit"]]) for part in (members, others))
     linked = a @ b.T >= cosine
     if same:
@@ -98,9 +112,10 @@ def _meet(members: pd.DataFrame, others: pd.DataFrame, filter_id: int, same: boo
         for i, x in enumerate(own):
             mark[i, [earlier[f] for f in x[x < filter_id].tolist() if f in earlier]] = 1
     fresh = linked[np.ix_(rows, cols)] & (marks[0] @ marks[1].T == 0)
-    ids, copies = others["id"].to_numpy()[cols], others["copies"].to_numpy()[cols]
-    least = np.where(linked[np.ix_(rows, cols)], ids, np.iinfo(np.int64).max).min(axis=1)
-    return pd.DataFrame({"id": members["id"].to_numpy()[rows], "links": fresh @ copies, "least": least})
+    copies = others["copies"].to_numpy()[cols]
+    own = members["id"].to_numpy()
+    reached, least = _smallest(own[left], others["id"].to_numpy()[right])
+    return pd.DataFrame({"id": own[rows], "links": fresh @ copies, "least": least[np.searchsorted(reached, own[rows])]})
 
 
 def near_duplicates(spark: SparkSession, vectors: DataFrame, cosine: float = 0.9) -> DataFrame:

@@ -67,6 +67,20 @@ def test_near_vectors_equal_brute_force(spark):
     assert [out[i] for i in range(len(vectors))] == links
 
 
+@pytest.mark.parametrize("tile", [1500, 5])
+def test_near_vector_components_of_chains(spark, monkeypatch, tile):
+    monkeypatch.setattr(near_vectors, "TILE", tile)
+    # two arcs; each vector is near its neighbours only, and in two dimensions all vectors share all filters
+    angles = np.random.default_rng(3).permutation([start + 0.3 * k for start in (0, 3.1) for k in range(9)])
+    unit = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    group = np.arange(len(unit))
+    for _ in unit:
+        group = np.where(unit @ unit.T >= 0.9, group, len(unit)).min(axis=1)
+    frame = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>")
+    out = {r["vec_id"]: (r["component_id"], r["kept"]) for r in near_vectors.near_duplicates(spark, frame).collect()}
+    assert [out[i] for i in range(len(unit))] == [(g, g == i) for i, g in enumerate(group.tolist())]
+
+
 @pytest.fixture(scope="module")
 def tokenizer_dir():
     if not os.environ.get("TOKENIZER_DIR"):
