@@ -5,14 +5,16 @@ place on, so sorting by it gives another order of the texts; texts that share th
 form a region of that tree. A region of few texts makes all its pairs candidates. A larger one is
 read deeper, value by value group, until its parts are small; at each depth on the way its most
 central text is a candidate with every member, which ties together large groups of copies without
-listing their pairs. Candidates count as links only if their full shingle sets overlap enough. Texts of
-large regions are then read from every other place of the signature too, and only pairs between
-different components are compared, which finds links that a centre hid. The work stays in proportion to the texts.
+listing their pairs. Candidates count as links only if their full shingle sets overlap enough.
+
+A centre can hide links between other members. So texts of large regions are also searched by their rarest
+shingles: two near texts always share one of them, whatever their signatures say. Only pairs between different
+components are compared there, as others change nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from hrforge.session import checkpoint
 
 TREES, DEPTH, LEVELS = 24, 4, (4, 7, 10, 14)
 SMALL = 48  # regions of at most so many texts compare all their pairs
+BUCKETS = 1 << 18  # counters for how frequent shingles are
+HOLDERS = 500  # texts with the same rare shingle that are paired in one task at a time
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -61,17 +65,51 @@ def _sets(words: int):
     return run
 
 
-def _regions(spark: SparkSession, texts: DataFrame, places: Iterable[int]) -> DataFrame:
-    """A row for each text (id, component, signature) and each tree, named by the place where it starts to
-    read signatures, in which the text shares its region: id, component, region keys by depth, size."""
-    read = texts.select("id", "component", F.concat("signature", "signature").alias("twice"), F.explode(F.array(*map(F.lit, places))).alias("place"))
-    members = read.select("id", "component", *[F.xxhash64("place", F.slice("twice", F.col("place") + 1, n)).alias(f"k{n}") for n in LEVELS])
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
+    """How often the shingles of each bucket occur."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for s in shingle_sets(batch.column(1), words):
+                np.add.at(total, _bucket(s), 1)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
+
+    found = docs.mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(BUCKETS, np.int64)
+    total[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def _rarest(words: int, percent: int, frequencies: np.ndarray):
+    """So many of each text's rarest shingles that any text near enough shares one of its own with it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = []
+            for s in shingle_sets(batch.column(1), words):
+                shared = -(-percent * len(s) // 100)  # at least so many are in any text near enough
+                rare.append(s[np.lexsort((s, frequencies[_bucket(s)]))[: len(s) - shared + 1]].view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rare, pa.list_(pa.int64()))], names=["id", "rare"])
+
+    return run
+
+
+def _regions(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """A row for each text and each tree in which it shares its region: id, region keys by depth, size."""
+    read = texts.select("id", F.concat("signature", "signature").alias("twice"), F.explode(F.array(*map(F.lit, range(0, TREES * DEPTH, DEPTH)))).alias("place"))
+    members = read.select("id", *[F.xxhash64("place", F.slice("twice", F.col("place") + 1, n)).alias(f"k{n}") for n in LEVELS])
     sizes = members.groupBy(f"k{LEVELS[0]}").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return checkpoint(spark, members.join(sizes, f"k{LEVELS[0]}"), "regions")
 
 
 def _candidates(spark: SparkSession, members: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of ids in different components that some tree puts close together."""
+    """Pairs (a, b), a < b, of ids that some tree puts close together."""
     central = members.groupBy("id").agg(F.sum("size").alias("weight"))
     large = members.where(F.col("size") > SMALL).join(central, "id")
     pairs, level = [], members.where(F.col("size") <= SMALL)
@@ -81,11 +119,11 @@ def _candidates(spark: SparkSession, members: DataFrame) -> DataFrame:
             sizes = large.groupBy(key).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
             large = checkpoint(spark, large.drop("size").join(sizes, key), "regions")
             level, large = large.where(F.col("size") <= SMALL), large.where(F.col("size") > SMALL)
-        group = level.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("id", "component"))).alias("ids"))
-        later = F.expr("transform(ids, (x, i) -> struct(x.id AS a, filter(slice(ids, i + 2, size(ids)), y -> y.component <> x.component).id AS rest))")
+        group = level.groupBy(key).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        later = F.expr("transform(ids, (x, i) -> struct(x AS a, slice(ids, i + 2, size(ids)) AS rest))")
         pairs.append(group.select(F.explode(later).alias("p")).select("p.a", F.explode("p.rest").alias("b")))
-        middle = large.groupBy(key).agg(F.max_by(F.struct("id", "component"), F.struct("weight", "id")).alias("middle"))
-        star = large.join(middle, key).where("component <> middle.component").select("id", F.col("middle.id").alias("centre"))
+        middle = large.groupBy(key).agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
+        star = large.join(middle, key).where("id <> centre")
         pairs.append(star.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")))
     out = pairs[0]
     for p in pairs[1:]:
@@ -93,6 +131,20 @@ def _candidates(spark: SparkSession, members: DataFrame) -> DataFrame:
     return out.distinct()
 
 
+def _across(spark: SparkSession, docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (id, component, n_shingles) in different components that share a rare shingle."""
+    rare = docs.mapInArrow(_rarest(words, percent, _frequencies(docs, words)), "id long, rare array<long>")
+    held = rare.join(texts.select("id", "component", "n_shingles").hint("merge"), "id")
+    held = checkpoint(spark, held.select("id", "component", "n_shingles", F.explode("rare").alias("shingle")), "shingles")
+    holders = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count(F.lit(1)) / HOLDERS).alias("parts"))
+    held = held.join(holders.where("low < high").select("shingle", "parts"), "shingle")
+    # a shingle with many holders is spread over several tasks
+    one = held.select("shingle", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("n_shingles").alias("n_a"))
+    other = held.select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("n_b"))
+    pairs = one.join(other, ["shingle", "part"]).where((F.col("of_a") < F.col("of_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+    return pairs.select("a", "b").distinct()
+
+
 def _confirmed(spark: SparkSession, docs: DataFrame, texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap by at least ``percent``."""
     for end in ("a", "b"):
@@ -123,13 +175,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     profiles = checkpoint(spark, profiles, "profiles")
     first = profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature"))
     first = checkpoint(spark, first, "sets")
-    members = _regions(spark, first.withColumn("component", F.col("id")), range(0, TREES * DEPTH, DEPTH))
+    members = _regions(spark, first)
     found = components(spark, _confirmed(spark, docs, first, _candidates(spark, members), words, percent))
     found = checkpoint(spark, found, "components")
     hidden = first.join(members.where(F.col("size") > SMALL).select("id").distinct(), "id")
     hidden = hidden.join(found.withColumnRenamed("vertex", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    members = _regions(spark, hidden, [p for p in range(TREES * DEPTH) if p % DEPTH])
-    more = _confirmed(spark, docs, first, _candidates(spark, members), words, percent)
+    more = _confirmed(spark, docs, first, _across(spark, docs, hidden, words, percent), words, percent)
     for end in ("a", "b"):
         label = found.select(F.col("vertex").alias(end), F.col("component").alias(f"of_{end}"))
         more = more.join(label, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))

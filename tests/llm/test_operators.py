@@ -54,6 +54,20 @@ def test_near_texts_equal_brute_force(spark, monkeypatch, small):
     assert near_texts.near_duplicates(spark, docs(spark, texts).where("false")).count() == 0
 
 
+def test_near_texts_finds_pairs_among_many_variants(spark, monkeypatch):
+    monkeypatch.setattr(near_texts, "SMALL", 3)
+    # variants of one template, too far from each other; each has one near text
+    base, texts = prose(5, 200).split(), []
+    for i in range(60):
+        own = [*base[:80], *(f"{w}{i}" for w in base[80:114]), *base[114:]]
+        texts += [" ".join(own), " ".join(f"{w}x" if k in (10, 40, 130, 160, 190) else w for k, w in enumerate(own))]
+    sets = [{tuple(w[k : k + 4]) for k in range(len(w) - 3)} for w in map(str.split, texts)]
+    near = [min(j for j, b in enumerate(sets) if 100 * len(a & b) >= 80 * len(a | b)) for a in sets]
+    assert near == [i // 2 * 2 for i in range(120)]
+    out = {r["doc_id"]: r["component_id"] for r in near_texts.near_duplicates(spark, docs(spark, texts), words=4).collect()}
+    assert [out[i] for i in range(120)] == near
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     centre = rng.normal(size=(20, 16))
