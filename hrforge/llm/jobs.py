@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrforge.llm import bpe_automaton, fingerprints, language, licences, near_texts, near_vectors, packing, page_text, personal_data, toxicity
+from hrforge.llm import bpe_automaton, decontamination, fingerprints, language, licences, near_texts, near_vectors, packing, page_text, personal_data, toxicity, whitening
 from hrforge.llm.tables import is_held_out, read
 
 TOXIC = 0.3  # scores from here on count as toxic
@@ -84,3 +84,16 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     model = language.train(docs.where(~is_held_out(F.col("doc_id"))))
     return language.identify(docs, model).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every vector on the sixteen leading components, scaled to variance 1, with the share of
+    the variance that each component explains. Entries count in steps of 1/64."""
+    return whitening.whiten(spark, read(spark, folder, "embeddings"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of the evaluation items, and a digest of those items."""
+    found = decontamination.find(spark, read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items, (F.col("n_hit") > 0).alias("contaminated"))

@@ -41,12 +41,13 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         row = end
 
 
-def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each row the index of its first word (one more at the end)."""
+def word_hashes(offsets: np.ndarray, data: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each row the index of its first word (one more at the end).
+    ``separators`` tells for each byte value whether it lies between words."""
     n = len(data)
     if not n:
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True  # a row's end also ends its last word
     starts = np.flatnonzero(inside & np.concatenate(([True], ~inside[:-1])) | inside & edge[:-1])
