@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hrforge.operators.contract import check_contract
-from hrforge.plans import build, features, history, marts, metrics, model, organisation, parity, pay, quality, spells, validation
+from hrforge.plans import build, features, history, layers, marts, metrics, model, organisation, parity, pay, quality, spells, validation
 from hrforge.plans.history import HistoryStore
 from hrforge.plans.warehouse import Warehouse
 from hrforge.session import checkpoint, run_folder
 from hrforge.sources import exports, load
+from hrforge.sources.catalog import Catalog
 from hrforge.sources.raw import RawTables
 from hrforge.sources.sinks import publish, read_published
 from hrforge.streaming import signals
@@ -453,6 +454,12 @@ def raw_load(spark: SparkSession, raw_dir: str, warehouse_root: str | None = Non
     return load.raw_load(spark, raw_dir, warehouse_root or run_folder(spark, "warehouse"))
 
 
+def layer_catalog(spark: SparkSession, raw_dir: str, warehouse_root: str | None = None, prefix: str = "") -> DataFrame:
+    """Publish the layers of the warehouse as namespaces, readable as ``layer.relation``, and list them."""
+    root = warehouse_root or run_folder(spark, "warehouse")
+    return layers.publish_layers(Catalog(spark, root, prefix), RawTables(spark, raw_dir))
+
+
 def csv_load(spark: SparkSession, raw_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Export the raw tables as CSV, load the files into the raw layer and describe every column."""
     root = warehouse_root or run_folder(spark, "warehouse")

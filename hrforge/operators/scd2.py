@@ -34,12 +34,6 @@ def load_groups(rows: DataFrame, key: str, at: str) -> DataFrame:
     return agg.select(key, at, *[F.col(f"_lo.{c}").alias(c) for c in cols], F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same"))
 
 
-def split_conflicts(rows: DataFrame, key: str, at: str) -> tuple[DataFrame, DataFrame]:
-    """(one row per key and load, skipped (key, load) pairs whose load sent differing rows)."""
-    groups = load_groups(rows, key, at)
-    return groups.filter("_same").drop("_same"), groups.filter(~F.col("_same")).select(key, at)
-
-
 def _changed(tracked: Sequence[str], w: Window) -> Column:
     diff = F.lit(False)
     for c in tracked:

@@ -76,11 +76,6 @@ def source_tests(raw: RawTables) -> DataFrame:
     return run_tests({t: raw.table(t) for t in MODEL_TABLES}, source_test_list())
 
 
-def failing_tables(results: DataFrame) -> DataFrame:
-    """Tables with at least one failing test; models built on them are not published."""
-    return results.filter(~F.col("passed")).select("table_name").distinct()
-
-
 def foreign_key_integrity(raw: RawTables, sample: int = 5) -> DataFrame:
     """Per relationship: distinct orphan keys, the smallest few of them and the verdict."""
     counts, samples = None, None

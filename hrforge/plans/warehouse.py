@@ -12,6 +12,16 @@ from hrforge.plans import dimensions, facts, staging
 from hrforge.sources.raw import RawTables
 
 
+# The attribute that holds each model.
+ATTRIBUTES = {
+    "stage_employees": "employees", "stage_events": "events", "stage_compensation": "compensation",
+    "stage_ratings": "ratings", "stage_surveys": "surveys", "stage_succession": "succession",
+    "dim_date": "dim_date", "dim_department": "dim_department", "dim_location": "dim_location", "dim_job": "dim_job",
+    "fact_workforce_events": "fact_events", "fact_compensation": "fact_compensation",
+    "fact_performance_ratings": "fact_ratings", "fact_survey_responses": "fact_surveys",
+}
+
+
 class Warehouse:
     def __init__(
         self,
@@ -28,30 +38,37 @@ class Warehouse:
     def at(cls, spark: SparkSession, raw_dir: str, **kwargs) -> Warehouse:
         return cls(RawTables(spark, raw_dir), **kwargs)
 
+    def model(self, name: str) -> DataFrame:
+        return getattr(self, ATTRIBUTES[name])
+
+    def use(self, name: str, stored: DataFrame) -> None:
+        """Let every model asked for from now on read the ``stored`` rows of model ``name`` instead of computing them."""
+        setattr(self, ATTRIBUTES[name], stored)
+
     # staged views
     @cached_property
     def employees(self) -> DataFrame:
-        return staging.stage_employees(self.raw.employees)
+        return staging.stage(self.raw.employees, "stage_employees")
 
     @cached_property
     def events(self) -> DataFrame:
-        return staging.stage_events(self.raw.workforce_events)
+        return staging.stage(self.raw.workforce_events, "stage_events")
 
     @cached_property
     def compensation(self) -> DataFrame:
-        return staging.stage_compensation(self.raw.compensation)
+        return staging.stage(self.raw.compensation, "stage_compensation")
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return staging.stage_ratings(self.raw.performance_ratings)
+        return staging.stage(self.raw.performance_ratings, "stage_ratings")
 
     @cached_property
     def surveys(self) -> DataFrame:
-        return staging.stage_surveys(self.raw.survey_responses)
+        return staging.stage(self.raw.survey_responses, "stage_surveys")
 
     @cached_property
     def succession(self) -> DataFrame:
-        return staging.stage_succession(self.raw.succession_plan)
+        return staging.stage(self.raw.succession_plan, "stage_succession")
 
     # dimensions
     @cached_property

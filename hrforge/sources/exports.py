@@ -6,10 +6,13 @@ False, timestamps carry microseconds and their offset.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from hrforge.operators.infer import infer_types
 from hrforge.sources.raw import RawTables
 from hrforge.sources.schemas import RAW_SCHEMAS, required_columns
 from hrforge.sources.sinks import publish, read_published
@@ -17,6 +20,7 @@ from hrforge.sources.sinks import publish, read_published
 # Quotes inside a field are doubled; blanks and line breaks inside a field belong to it.
 FORMAT = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
 TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+ROWS_PER_FILE = 250_000  # a file with line breaks inside fields is read in one piece
 LENIENT = {"exit_date"}  # a value that is no date becomes NULL
 
 
@@ -43,7 +47,7 @@ def _typed(field: StructField) -> Column:
 
 def export_csv(df: DataFrame, table: str, path: str) -> None:
     """Write one raw table as CSV files to the new folder ``path``."""
-    df.select([_text(f) for f in RAW_SCHEMAS[table].fields]).write.options(**FORMAT).csv(path)
+    df.select([_text(f) for f in RAW_SCHEMAS[table].fields]).write.options(**FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def load_csv(spark: SparkSession, path: str, table: str, root: str) -> bool:
@@ -51,19 +55,33 @@ def load_csv(spark: SparkSession, path: str, table: str, root: str) -> bool:
     left as it is, if the header differs from the declared columns, a value isn't of its column's
     type or a required field is empty."""
     fields = RAW_SCHEMAS[table].fields
-    read = spark.read.options(**FORMAT, multiLine=True)
-    if [c.lower() for c in read.csv(path).columns] != [f.name.lower() for f in fields]:
-        return False
-    text = read.schema(", ".join(f"`{f.name}` string" for f in fields)).csv(path, enforceSchema=False)
-    strict = [f for f in fields if f.name not in LENIENT]
-    wrong = [F.count_if(F.col(f.name).isNotNull() & _typed(f).isNull()) for f in strict]
-    wrong += [F.count_if(F.col(c).isNull()) for c in required_columns(table)]
-    if text.agg(sum(wrong, F.lit(0)).alias("wrong")).first()["wrong"]:
+    schema = ", ".join(f"`{name}` string" for name in [*(f.name for f in fields), "_more"])
+    text = spark.read.options(**{**FORMAT, "header": False}, multiLine=True).schema(schema).csv(path)
+    # every file begins with the header; a longer row fills one column more
+    is_header = reduce(Column.__and__, [F.lower(F.col(f.name)).eqNullSafe(f.name.lower()) for f in fields])
+    wrong = [F.col(f.name).isNotNull() & _typed(f).isNull() for f in fields if f.name not in LENIENT]
+    wrong += [F.col(c).isNull() for c in required_columns(table)]
+    found = text.agg(
+        F.count_distinct("_metadata.file_path").alias("files"), F.count_if(is_header).alias("headers"), F.count("_more").alias("longer"),
+        F.count_if(~is_header & reduce(Column.__or__, wrong)).alias("wrong"),
+    ).first()
+    if not found["files"] or found["headers"] != found["files"] or found["longer"] or found["wrong"]:
         return False
-    publish(text.select([_typed(f).alias(f.name) for f in fields]), root, "raw", table)
+    publish(text.where(~is_header).select([_typed(f).alias(f.name) for f in fields]), root, "raw", table)
     return True
 
 
+def column_types(spark: SparkSession, files: dict[str, str | list[str]]) -> DataFrame:
+    """The narrowest type that fits each column of CSV exports, beside the declared one and the values that
+    break it. ``files`` gives the files or folders of each raw table, which count together."""
+    found = []
+    for table, paths in files.items():
+        text = spark.read.options(**FORMAT, multiLine=True).csv(paths)
+        declared = {f.name: f.dataType.simpleString() for f in RAW_SCHEMAS[table].fields}
+        found.append(infer_types(text, declared).select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.union, found)
+
+
 def describe(df: DataFrame, table: str) -> DataFrame:
     """One row per column of ``df``: its type, the table's rows, NULLs and distinct values."""
     names = df.columns

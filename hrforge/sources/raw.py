@@ -1,7 +1,6 @@
 """Readers for the raw HR tables.
 
-Tables are stored one Parquet dataset per table, ``<root>/<name>.parquet``. CSV exports can be read
-under the declared schema (``read_csv``) and coerced leniently or strictly (``coerce_dates``).
+Tables are stored one Parquet dataset per table, ``<root>/<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -25,14 +24,6 @@ def read_table(spark: SparkSession, root: str, name: str, suffix: str = ".parque
     return reader.parquet(table_path(root, name, suffix))
 
 
-def read_csv(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
-    """Headered CSV under a declared schema (an empty field is NULL), or with inferred types when no
-    table name is given."""
-    if name is None:
-        return spark.read.csv(path, header=True, inferSchema=True)
-    return spark.read.schema(RAW_SCHEMAS[name]).csv(path, header=True, enforceSchema=False, mode="FAILFAST")
-
-
 def coerce_date(col: str | Column, lenient: bool) -> Column:
     """Parse an ISO date; strict parsing fails the job on a bad value, lenient parsing yields NULL."""
     c = F.col(col) if isinstance(col, str) else col
@@ -69,12 +60,6 @@ def require(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def write_csv(tables: dict[str, DataFrame], root: str) -> None:
-    """One headered CSV dataset per table."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").csv(f"{root.rstrip('/')}/{name}", header=True)
-
-
 class RawTables:
     """Lazy handles on the raw tables below one folder.
 
