@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column
@@ -46,12 +47,12 @@ def months_crossed(start: str | Column, end: str | Column) -> Column:
     return (F.lit(12) * (F.year(e) - F.year(s)) + F.month(e) - F.month(s)).cast("long")
 
 
-def snapshot_anchor(date: str | dt.date | None = None, months_back: int = 12) -> Column:
-    """The given snapshot date, or, when it is missing or empty, the date ``months_back`` months
-    before today (so that the forward label window has closed)."""
-    if date in (None, ""):
-        return F.add_months(F.current_date(), -months_back)
-    return as_date(date)
+def snapshot_anchor(today: dt.date | None = None, months_back: int = 12) -> dt.date:
+    """The date ``months_back`` months before ``today``, so that a label window of that length has closed; the
+    last day of the month where it has no such day."""
+    today = today or dt.date.today()
+    year, month = divmod(today.year * 12 + today.month - 1 - months_back, 12)
+    return dt.date(year, month + 1, min(today.day, calendar.monthrange(year, month + 1)[1]))
 
 
 def age_years(birth: str | Column, at: str | Column) -> Column:

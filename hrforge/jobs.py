@@ -9,8 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hrforge.functions.dates import snapshot_anchor
 from hrforge.operators.contract import check_contract
-from hrforge.plans import build, features, history, layers, marts, metrics, model, organisation, parity, pay, quality, spells, validation
+from hrforge.plans import build, equity, features, history, layers, marts, metrics, model, organisation, parity, pay, quality, spells, validation
 from hrforge.plans.history import HistoryStore
 from hrforge.plans.warehouse import Warehouse
 from hrforge.session import checkpoint, run_folder
@@ -202,10 +203,11 @@ def _store_features(wh: Warehouse, root: str | None, snaps: Sequence[dt.date] =
 
 
 def attrition_features(
-    spark: SparkSession, raw_dir: str, warehouse_root: str | None = None, snapshot: dt.date = features.SNAPSHOT
+    spark: SparkSession, raw_dir: str, warehouse_root: str | None = None, snapshot: dt.date | None = features.SNAPSHOT
 ) -> DataFrame:
-    """Feature rows of the employees active on ``snapshot``."""
-    return _store_features(_wh(spark, raw_dir), warehouse_root, [snapshot])[0]
+    """Feature rows of the employees active on ``snapshot``; None stands for the latest day whose label
+    window has closed."""
+    return _store_features(_wh(spark, raw_dir), warehouse_root, [snapshot or snapshot_anchor()])[0]
 
 
 def attrition_features_quarterly(spark: SparkSession, raw_dir: str, warehouse_root: str | None = None) -> DataFrame:
@@ -263,6 +265,12 @@ def compa_ratio_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
     return organisation.compa_ratio_heatmap(wh.employees, wh.raw.compensation, wh.raw.jobs)
 
 
+def pay_equity_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gender pay gap of current employees: raw, at equal jobs, and at equal jobs and ratings."""
+    wh = _wh(spark, raw_dir)
+    return equity.pay_equity_regression(wh.employees, wh.raw.compensation, wh.raw.jobs, wh.raw.performance_ratings)
+
+
 def span_of_control_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Direct reports per manager at each month start of the observation window."""
     wh = _wh(spark, raw_dir)

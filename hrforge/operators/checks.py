@@ -64,9 +64,11 @@ def duplicate_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Non-NULL child rows whose key has no parent row."""
+    """One row with failing_rows: non-NULL child rows whose key has no parent row. Child rows are counted per
+    key before the join, so a key with very many rows sends one row per task."""
     parents = parent.select(F.col(pk).alias(fk)).filter(F.col(fk).isNotNull()).distinct()
-    return child.select(fk).filter(F.col(fk).isNotNull()).join(parents, fk, "left_anti")
+    keys = child.filter(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("_n"))
+    return keys.join(parents, fk, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failing_rows"))
 
 
 def run_tests(tables: dict[str, DataFrame], tests: Sequence[Test]) -> DataFrame:
@@ -83,7 +85,7 @@ def run_tests(tables: dict[str, DataFrame], tests: Sequence[Test]) -> DataFrame:
             n = duplicate_keys(tables[t.table], [t.column]).agg(F.count(F.lit(1)).alias("failing_rows"))
         elif t.kind == "relationships":
             ptable, pk = t.arg
-            n = orphan_rows(tables[t.table], t.column, tables[ptable], pk).agg(F.count(F.lit(1)).alias("failing_rows"))
+            n = orphan_rows(tables[t.table], t.column, tables[ptable], pk)
         else:
             continue
         parts.append(n.select(

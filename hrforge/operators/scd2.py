@@ -47,29 +47,19 @@ def apply_loads(
     at: str,
     tracked: Sequence[str],
     columns: Sequence[str],
-    history: DataFrame | None = None,
+    opened: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply every load in ``loads`` (one row per key and load time ``at``) to ``history`` in ``at``
-    order. ``columns`` are the carried columns, tracked ones included. Returns the full history with
-    ``valid_from`` and ``valid_to``; open versions end at 9999-12-31.
+    """Apply every load in ``loads`` (one row per key and load time ``at``) to the versions ``opened`` so far
+    in ``at`` order. ``columns`` are the carried columns, tracked ones included. Returns these and the new
+    versions with ``valid_from`` and ``valid_to``; open versions end at 9999-12-31. Versions closed
+    earlier never change, so they aren't needed.
 
-    Loads must be later than every version already in ``history``.
+    Loads must be later than every version in ``opened``.
     """
     cols = list(columns)
-    new = loads.select(key, *cols, F.col(at).alias("valid_from"), F.lit(False).alias("_prior"))
-    if history is not None:
-        end = open_end()
-        closed = history.filter(F.col("valid_to") != end)
-        opened = history.filter(F.col("valid_to") == end).select(key, *cols, "valid_from", F.lit(True).alias("_prior"))
-        seq = opened.unionByName(new)
-    else:
-        closed = None
-        seq = new
+    rows = loads.select(key, *cols, F.col(at).alias("valid_from"))
+    if opened is not None:
+        rows = opened.select(key, *cols, "valid_from").unionByName(rows)
     w = Window.partitionBy(key).orderBy("valid_from")
-    versions = seq.withColumn("_start", _changed(tracked, w)).filter(F.col("_start"))
-    wv = Window.partitionBy(key).orderBy("valid_from")
-    versions = versions.select(
-        key, *cols, "valid_from",
-        F.coalesce(F.lead("valid_from").over(wv), open_end()).alias("valid_to"),
-    )
-    return versions if closed is None else closed.select(key, *cols, "valid_from", "valid_to").unionByName(versions)
+    versions = rows.withColumn("_start", _changed(tracked, w)).filter(F.col("_start"))
+    return versions.select(key, *cols, "valid_from", F.coalesce(F.lead("valid_from").over(w), open_end()).alias("valid_to"))

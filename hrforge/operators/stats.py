@@ -56,14 +56,18 @@ def kaplan_meier(df: DataFrame, time: str, event: str, by: Sequence[str] = ()) -
     )
 
 
-def value_buckets(values: DataFrame, col: str, buckets: int = 4096) -> Column:
-    """Bucket index of ``col``: equal-width buckets between the smallest and largest value, both
-    taken by scalar subqueries. Equal values share a bucket and buckets are ordered like the values,
-    so prefix sums over buckets are exact; no action runs while the plan is built."""
-    bounds = values.agg(F.min(F.col(col).cast("double")).alias("lo"), F.max(F.col(col).cast("double")).alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    v = F.col(col).cast("double")
-    return F.when(hi > lo, F.width_bucket(v, lo, hi, F.lit(buckets))).otherwise(F.lit(0).cast("long"))
+def with_value_buckets(values: DataFrame, col: str, out: str, groups: int = 32) -> DataFrame:
+    """Adds the bucket index of ``col``: up to ``groups`` squared buckets between quantiles of the rows' values,
+    so each holds about as many of them, however unevenly they lie. Equal values share a bucket and buckets
+    are ordered like the values, so prefix sums over buckets are exact. The quantiles are scalar subqueries;
+    no action runs while the plan is built."""
+    v, n = F.col(col).cast("double"), groups * groups
+    quantiles = lambda steps: values.agg(F.percentile_approx(v, [i / n for i in steps], 10 * n).alias("q")).scalar()
+    passed = lambda bounds: F.size(F.filter(bounds, lambda b: b < v))
+    rows = values.withColumn("__outer", quantiles(range(groups, n, groups))).withColumn("__inner", quantiles(range(1, n)))
+    rows = rows.withColumn("__outer", passed(F.col("__outer")))
+    inner = passed(F.slice("__inner", F.col("__outer") * groups + 1, groups - 1))
+    return rows.withColumn(out, (F.col("__outer") * groups + inner).cast("long")).drop("__outer", "__inner")
 
 
 def average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -71,7 +75,7 @@ def average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
     (ties + 1) / 2. Values are bucketed; the prefix sums run over bucket totals (a window over at most
     a few thousand rows) and within buckets, so no window sees the whole table."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("__n")).filter(F.col(col).isNotNull())
-    counts = counts.withColumn("__bucket", value_buckets(counts, col))
+    counts = with_value_buckets(counts, col, "__bucket")
     per_b = counts.groupBy("__bucket").agg(F.sum("__n").alias("__bucket_n"))
     before_b = per_b.select(
         "__bucket",

@@ -8,7 +8,8 @@ and the report says which failure blocked it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from hrforge.plans import features as feat
 from hrforge.plans import marts
 from hrforge.plans.history import HistoryStore, employee_history
 from hrforge.plans.quality import GENDERS, EVENT_TYPES, POTENTIAL_FLAGS, RESPONSE_CATEGORIES, REVIEW_CYCLES, source_tests
-from hrforge.plans.warehouse import Warehouse
+from hrforge.plans.warehouse import ATTRIBUTES, Warehouse
 from hrforge.sources.load import raw_load
 from hrforge.sources.raw import RawTables
 from hrforge.sources.sinks import publish
@@ -118,37 +119,32 @@ def model_test_list() -> list[Test]:
     return tests
 
 
-def model_frames(wh: Warehouse, history: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Every model of the build as a lazy plan with its partition columns."""
-    features, _ = feat.attrition_features(wh)
-    return {
-        "stage_employees": (wh.employees, []), "stage_events": (wh.events, []),
-        "stage_compensation": (wh.compensation, []), "stage_ratings": (wh.ratings, []),
-        "stage_surveys": (wh.surveys, []), "stage_succession": (wh.succession, []),
-        "dim_date": (wh.dim_date, []), "dim_department": (wh.dim_department, []),
-        "dim_job": (wh.dim_job, []), "dim_location": (wh.dim_location, []),
-        "fact_workforce_events": (wh.fact_events, []), "fact_compensation": (wh.fact_compensation, []),
-        "fact_performance_ratings": (wh.fact_ratings, []), "fact_survey_responses": (wh.fact_surveys, []),
-        "employee_history": (history, []),
-        "monthly_hires": (marts.monthly_hires(wh.raw.workforce_events), []),
-        "workforce_overview": (marts.workforce_overview(wh), ["month_start"]),
-        "attrition_analysis": (marts.attrition_analysis(wh), []),
-        "attrition_features": (features, ["snapshot_date"]),
+def model_frames(wh: Warehouse, history: DataFrame) -> dict[str, tuple[Callable[[], DataFrame], list[str]]]:
+    """Every model of the build, those it depends on first, with its partition columns."""
+    found = {name: (partial(wh.model, name), []) for name in ATTRIBUTES}
+    return found | {
+        "employee_history": (lambda: history, []),
+        "monthly_hires": (lambda: marts.monthly_hires(wh.raw.workforce_events), []),
+        "workforce_overview": (lambda: marts.workforce_overview(wh), ["month_start"]),
+        "attrition_analysis": (lambda: marts.attrition_analysis(wh), []),
+        "attrition_features": (lambda: feat.attrition_features(wh)[0], ["snapshot_date"]),
     }
 
 
-def materialize(models: dict[str, tuple[DataFrame, list[str]]], area: str) -> dict[str, DataFrame]:
-    """Write every model once to the build area and return the written copies, so tests and
-    publication read stored rows instead of recomputing each model from the raw tables."""
+def materialize(wh: Warehouse, models: dict[str, tuple[Callable[[], DataFrame], list[str]]], area: str) -> dict[str, DataFrame]:
+    """Write every model once to the build area and return the written copies. Later models, tests and
+    publication read these instead of computing a model again from the raw tables."""
     out = {}
-    for name, (df, parts) in models.items():
-        path = f"{area}/{name}"
+    for name, (build, parts) in models.items():
+        df, path = build(), f"{area}/{name}"
         writer = df.write.mode("errorifexists")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(path)
         back = df.sparkSession.read.parquet(path)
         out[name] = back.select(*[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in df.schema.fields])
+        if name in ATTRIBUTES:
+            wh.use(name, out[name])
     return out
 
 
@@ -190,7 +186,7 @@ def model_tests(wh: Warehouse, history: DataFrame, area: str) -> DataFrame:
     """Results of the declared model tests on the models written once to ``area``; ``blocked`` marks
     tests of a model whose upstream models (or raw tables) fail tests of their own. The result has one
     row per declared test, so it is collected and returned as a small table."""
-    built = materialize({k: v for k, v in model_frames(wh, history).items() if k in {t.table for t in model_test_list()}}, area)
+    built = materialize(wh, {k: v for k, v in model_frames(wh, history).items() if k in {t.table for t in model_test_list()}}, area)
     model_rows = run_tests(built, model_test_list()).collect()
     source_rows = source_tests(wh.raw).collect()
     return _test_report(wh.spark, model_rows, source_rows)
@@ -207,7 +203,7 @@ def warehouse_build(spark: SparkSession, source_dir: str, root: str, gate: bool
     history = employee_history(store, wh.raw.employee_updates)
     area = f"{root}/build/run-{uuid.uuid4().hex}"
     models = model_frames(wh, history)
-    built = materialize(models, area)
+    built = materialize(wh, models, area)
     model_rows = run_tests({k: built[k] for k in {t.table for t in model_test_list()}}, model_test_list()).collect()
     source_rows = source_tests(wh.raw).collect()
     failing = _failing(model_rows, "table_name") | _failing(source_rows, "table_name", "raw.")

@@ -1,11 +1,13 @@
 """Type 2 employee history from the monthly extracts of the employee record, snapshot runs against the
 current employees table, and headcount by the organisation in force at each month start.
 
-The history lives in a versioned store: every application of loads writes a new version folder and
-then a small commit record naming it. Readers take the newest committed version, so a version is never
-overwritten while it is read, and a run that stops before its commit leaves the store as it was. Applied
-loads stay stored beside their version; a load that arrives after later ones is merged in its place by
-replaying the loads of the employees it holds.
+The history lives in a versioned store: every application of loads writes a new folder with the record
+versions that it closed and those that are open now, and then a small commit record naming it. Versions closed
+earlier stay where they are, so a load costs as much as the open versions and its changes, not the whole
+history. Readers take what the newest commit names; nothing is overwritten while it is read, and a run
+that stops before its commit leaves the store as it was. Applied loads stay stored beside their version; a
+load that arrives after later ones is merged in its place by replaying the loads of the employees it holds,
+which writes the history anew.
 """
 
 from __future__ import annotations
@@ -14,13 +16,13 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hrforge.functions import dates
 from hrforge.functions.codes import NO_DEPT, NO_LOC, NO_MGR
-from hrforge.operators.scd2 import apply_loads, load_groups
-from hrforge.operators.stock import active_months
+from hrforge.operators.scd2 import apply_loads, load_groups, open_end
+from hrforge.operators.stock import monthly_stock
 
 KEY = "employee_id"
 TRACKED = ["job_id", "dept_id_safe", "manager_id_safe", "location_id_safe"]
@@ -50,54 +52,53 @@ def load_rows(records: DataFrame, at: str | None = "extracted_at", at_value: dt.
     )
 
 
+COMMIT = "version long, base long, path string, closed long, last_at timestamp, loads long, skipped long"
+
+
 class HistoryStore:
-    """Versioned Type 2 history below ``root``: ``versions/<id>`` folders and ``commits`` records."""
+    """Versioned Type 2 history below ``root``: ``versions/<id>`` folders and ``commits`` records. The history
+    after a commit is the open part of its version and the closed parts from version ``base`` on."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> DataFrame | None:
+    def _commits(self) -> list[Row]:
+        """The commit records, oldest first: one small row for each application."""
         try:
-            return self.spark.read.schema(
-                "version long, path string, last_at timestamp, loads long, skipped long"
-            ).option("recursiveFileLookup", "true").json(f"{self.root}/commits")
+            found = self.spark.read.schema(COMMIT).option("recursiveFileLookup", "true").json(f"{self.root}/commits")
         except AnalysisException:
-            return None
+            return []
+        return found.orderBy("version").collect()
 
-    def head(self):
-        """The newest commit record as a Row, or None for an empty store."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        return commits.orderBy(F.col("version").desc()).limit(1).first()
+    def head(self) -> Row | None:
+        """The newest commit record, or None for an empty store."""
+        return next(reversed(self._commits()), None)
+
+    def _part(self, paths: list[str]) -> DataFrame:
+        empty = self._empty()
+        return self.spark.read.schema(empty.schema).parquet(*paths) if paths else empty
 
     def read(self) -> DataFrame | None:
-        head = self.head()
-        if head is None:
+        commits = self._commits()
+        if not commits:
             return None
-        return self.spark.read.parquet(head["path"]).select(*OUTPUT_COLUMNS)
+        closed = [f"{c['path']}/is_open=false" for c in commits if c["version"] >= commits[-1]["base"] and c["closed"]]
+        return self._part([*closed, f"{commits[-1]['path']}/is_open=true"])
 
     def skipped(self) -> DataFrame | None:
         head = self.head()
-        if head is None:
-            return None
-        return self.spark.read.parquet(f"{head['path']}_skipped")
-
-    def _applied(self) -> DataFrame | None:
-        """The stored loads of all committed versions, one row per key and load."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        return self.spark.read.parquet(*[f"{r['path']}_loads" for r in commits.select("path").collect()])
+        return None if head is None else self.spark.read.parquet(f"{head['path']}_skipped")
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Apply every load in ``rows`` that is not in the store yet, write the result as a new version
+        """Apply every load in ``rows`` that is not in the store yet, write what it changes as a new version
         and commit it. Loads may come in any order; rerunning with the same rows adds nothing.
 
         The pending loads are grouped once per (key, load) and written beside the version; the history,
         the skipped keys, the commit record and later replays all read that copy."""
-        head, applied = self.head(), self._applied()
+        commits = self._commits()
+        head = commits[-1] if commits else None
+        applied = self.spark.read.parquet(*[f"{c['path']}_loads" for c in commits]) if commits else None
         pending = rows if applied is None else rows.join(applied.select("at").distinct(), "at", "left_anti")
         version = 1 if head is None else head["version"] + 1
         path = f"{self.root}/versions/v{version:06d}-{uuid.uuid4().hex}"
@@ -110,22 +111,24 @@ class HistoryStore:
         if stats["last_at"] is None:
             return self.read() if head is not None else self._empty()
         last_at = stats["last_at"] if head is None else max(stats["last_at"], head["last_at"])
-        if head is None or stats["first_at"] > head["last_at"]:
-            history = apply_loads(groups.filter("_same"), KEY, "at", TRACKED, HISTORY_COLUMNS, self.read())
+        in_order = head is None or stats["first_at"] > head["last_at"]
+        if in_order:
+            opened = self._part([f"{head['path']}/is_open=true"]) if head else None
+            versions = apply_loads(groups.filter("_same"), KEY, "at", TRACKED, HISTORY_COLUMNS, opened)
         else:
             keys = groups.select(KEY).distinct()
             replayed = applied.unionByName(groups).filter("_same").join(keys, KEY, "left_semi")
-            history = self.read().join(keys, KEY, "left_anti").unionByName(
+            versions = self.read().join(keys, KEY, "left_anti").unionByName(
                 apply_loads(replayed, KEY, "at", TRACKED, HISTORY_COLUMNS)
             )
-        history.write.mode("errorifexists").parquet(path)
+        versions = versions.select(*OUTPUT_COLUMNS, (F.col("valid_to") == open_end()).alias("is_open"))
+        versions.write.mode("errorifexists").partitionBy("is_open").parquet(path)
         groups.filter(~F.col("_same")).select(KEY, "at").write.mode("errorifexists").parquet(f"{path}_skipped")
-        record = self.spark.createDataFrame(
-            [(version, path, last_at, stats["loads"], stats["skipped"])],
-            "version long, path string, last_at timestamp, loads long, skipped long",
-        )
+        closed = self.spark.read.schema(f"{KEY} string, is_open boolean").parquet(path).where("NOT is_open").count()
+        base = head["base"] if head and in_order else version
+        record = self.spark.createDataFrame([(version, base, path, closed, last_at, stats["loads"], stats["skipped"])], COMMIT)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/v{version:06d}")
-        return self.spark.read.parquet(path).select(*OUTPUT_COLUMNS)
+        return self.read()
 
     def _empty(self) -> DataFrame:
         schema = "employee_id string, first_name string, last_name string, email string, hire_date date, " \
@@ -165,10 +168,18 @@ def headcount_by_history(
 ) -> DataFrame:
     """Monthly headcount per value of a history ``attribute`` (department by default, or location)
     in force at each month start according to the history; no version covering the month gives
-    NULL."""
-    months = employees.select(
-        KEY, F.explode(active_months(employees, "hire_date", "exit_date", first_month, last_month)).alias("month_start")
-    )
-    org = version_months(history, first_month, last_month, attribute)
-    rows = months.join(org, [KEY, "month_start"], "left")
-    return rows.groupBy("month_start", attribute).agg(F.count(F.lit(1)).alias("headcount"))
+    NULL.
+
+    Each employment period is cut along the employee's versions, and the pieces are counted by where they start
+    and end. A period counts under NULL as a whole, and its pieces are taken away there again."""
+    spells = employees.select(KEY, "hire_date", "exit_date")
+    until = F.when(F.col("valid_to") < open_end(), _ceil_date(F.col("valid_to")))
+    versions = history.select(KEY, _ceil_date(F.col("valid_from")).alias("_from"), until.alias("_until"), attribute)
+    start, end = F.greatest("hire_date", "_from").alias("start"), F.least("exit_date", "_until").alias("end")
+    pieces = spells.join(versions, KEY).where("hire_date IS NOT NULL").select(start, end, attribute)
+    pieces = pieces.where("end IS NULL OR start < end")
+    nobody = F.lit(None).cast(history.schema[attribute].dataType).alias(attribute)
+    times = F.explode(F.array(F.struct(F.col(attribute), F.lit(1).alias("times")), F.struct(nobody, F.lit(-1).alias("times")))).alias("t")
+    whole = spells.select(F.col("hire_date").alias("start"), F.col("exit_date").alias("end"), nobody, F.lit(1).alias("times"))
+    counted = whole.union(pieces.select("start", "end", times).select("start", "end", f"t.{attribute}", "t.times"))
+    return monthly_stock(counted, "start", "end", first_month, last_month, [attribute], weight="times")

@@ -1,8 +1,10 @@
 """Aggregates kept up to date from streams of the event log and the survey responses.
 
-Each micro-batch lands its new rows in stored files, in the columns that the result needs. The result is
-aggregated from those files with copies (same ``event_id`` or ``survey_id``) counted once. So a row counts
-whenever it arrives, in whatever order the files are read, and the stream keeps no state of its own.
+Spark's state store keeps the ids seen so far and the sums of each group, spread over hashed parts, so a delivery
+costs as much as its own rows and the groups it changes; earlier rows aren't read again. Copies (same
+``event_id`` or ``survey_id``) count once. No watermark is set: a row counts however late it arrives and in
+whatever order the files are read, and ids are kept for good. For long logs, let the session keep state on
+disk (``hrforge.session`` does).
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hrforge.functions import dates
 from hrforge.functions.codes import HIRE, INVOLUNTARY, VOLUNTARY
-from hrforge.streaming.sources import land, landed, read_table_stream
+from hrforge.streaming.sources import keep_latest, latest, read_table_stream
 
 FILES_PER_BATCH = 1000
 
@@ -36,11 +38,12 @@ def event_flows(events: DataFrame) -> DataFrame:
 def run_event_flows(
     spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Land the event files in ``folder`` that are new since the last run and return the monthly flows
-    of all events landed so far."""
+    """Count the event files in ``folder`` that are new since the last run and return the monthly flows
+    of all events read so far."""
     stream = read_table_stream(spark, folder, "workforce_events", files_per_batch).select(*EVENT_COLUMNS)
-    land(stream, sink, checkpoint)
-    return event_flows(landed(spark, sink, stream.schema).dropDuplicates(["event_id"]))
+    flows = event_flows(stream.dropDuplicates(["event_id"]))
+    keep_latest(flows, sink, checkpoint)
+    return latest(spark, sink, flows.schema, "month_start")
 
 
 def survey_sums(responses: DataFrame) -> DataFrame:
@@ -73,7 +76,8 @@ def survey_signals(responses: DataFrame) -> DataFrame:
 def run_survey_signals(
     spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Land the new survey files and return every respondent's signals over all landed responses."""
+    """Add up the new survey files and return every respondent's signals over all responses read so far."""
     stream = read_table_stream(spark, folder, "survey_responses", files_per_batch).select(*SURVEY_COLUMNS)
-    land(stream, sink, checkpoint)
-    return survey_signals(landed(spark, sink, stream.schema).dropDuplicates(["survey_id"]))
+    sums = survey_sums(stream.dropDuplicates(["survey_id"]))
+    keep_latest(sums, sink, checkpoint)
+    return finish_signals(latest(spark, sink, sums.schema, "employee_id"))

@@ -107,6 +107,14 @@ def test_loads_in_any_order_give_the_same_history(spark, scratch):
     assert late.count() == 4
 
 
+def test_a_load_writes_open_versions_and_its_changes_only(spark, scratch):
+    store = HistoryStore(spark, f"{scratch}/h")
+    rows = [extract(T(2024, m, 1, 2), eid=f"E{i}", dept=f"D{m}") for m in range(1, 6) for i in range(4)]
+    employee_history(store, updates(spark, rows))
+    after = employee_history(store, updates(spark, [extract(T(2024, 7, 1, 2), eid="E0", dept="D7")]))
+    assert after.count() == 21 and spark.read.parquet(store.head()["path"]).count() == 5
+
+
 def test_snapshot_skips_rows_that_differ_in_any_column(spark, scratch):
     # Invented employee rows: X is exported twice with another pay ratio, Y twice the same.
     base = dict.fromkeys(RAW_SCHEMAS["employees"].fieldNames())

@@ -6,8 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hrforge.operators.checks import coverage
-from hrforge.operators.stats import average_ranks, fixed_bins, js_distance, kaplan_meier, spearman
+from hrforge.operators.checks import coverage, orphan_rows
+from hrforge.operators.stats import average_ranks, fixed_bins, js_distance, kaplan_meier, spearman, with_value_buckets
 from hrforge.operators.stock import monthly_stock
 from hrforge.operators.profile import compare_profiles
 from hrforge.plans.validation import survival_summary
@@ -67,6 +67,19 @@ def test_average_ranks_match_brute_force(spark):
         assert got[v] == pytest.approx((first + last) / 2)
 
 
+def test_rank_buckets_stay_even_with_an_extreme_value(spark):
+    values = spark.range(20_000).selectExpr("id / 7.0 AS v").union(spark.createDataFrame([(1e300,)], "v double"))
+    sizes = [r["count"] for r in with_value_buckets(values, "v", "b").groupBy("b").count().collect()]
+    assert max(sizes) < 60 and len(sizes) > 900
+
+
+def test_relationship_test_counts_a_frequent_key_before_the_join(spark):
+    child = spark.range(5000).selectExpr("if(id % 10 = 0, id, 7) AS fk")
+    failing = orphan_rows(child, "fk", spark.range(100).selectExpr("id AS pk"), "pk")
+    assert failing.first()["failing_rows"] == 490
+    assert orphan_rows(child, "fk", spark.range(5000).selectExpr("id AS pk"), "pk").first()["failing_rows"] == 0
+
+
 def test_fixed_bins_edges(spark):
     df = spark.createDataFrame([(0.7,), (0.77,), (0.84,), (1.33,), (1.4,), (2.0,), (0.1,), (None,)], "v double")
     got = [r["b"] for r in df.select(fixed_bins(F.col("v"), 0.7, 1.4, 10).alias("b")).collect()]
