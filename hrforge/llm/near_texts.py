@@ -1,15 +1,14 @@
 """Near-duplicate texts by a forest of prefix trees over MinHash signatures.
 
-Every text's set of word shingles gets one signature. Each tree reads the signature from another
-place on, so sorting by it gives another order of the texts; texts that share the first ``depth`` values
-form a region of that tree. A region of few texts makes all its pairs candidates. A larger one is
-read deeper, value by value group, until its parts are small; at each depth on the way its most
-central text is a candidate with every member, which ties together large groups of copies without
-listing their pairs. Candidates count as links only if their full shingle sets overlap enough.
-
-A centre can hide links between other members. So texts of large regions are also searched by their rarest
-shingles: two near texts always share one of them, whatever their signatures say. Only pairs between different
-components are compared there, as others change nothing.
+Every text's set of word shingles gets one signature. Each tree reads the signature from another place on, so
+sorting by it gives another order of the texts; texts that share the first values form a region of that tree.
+Large regions are read deeper until their parts are small. In every part, texts next to each other in the order,
+which have the longest prefix in common, are candidates, and so is each text with the part's most central one.
+That makes a few pairs for each text and tree, however large a group of copies is. Candidates count as links
+only if their full shingle sets overlap enough.
+
+Texts that share a region but aren't connected yet are then searched exactly: two near texts always share one of their
+rarest shingles. Only pairs between different components are compared there, as others change nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hrforge.llm.components import components
@@ -26,8 +25,7 @@ from hrforge.llm.wordhash import shingle_sets
 from hrforge.session import checkpoint
 
 TREES, DEPTH, LEVELS = 24, 4, (4, 7, 10, 14)
-SMALL = 48  # regions of at most so many texts compare all their pairs
-BUCKETS = 1 << 18  # counters for how frequent shingles are
+LARGE = 1000  # regions of more texts are read deeper, as far as LEVELS go, and then split by a hash
 HOLDERS = 500  # texts with the same rare shingle that are paired in one task at a time
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -65,79 +63,56 @@ def _sets(words: int):
     return run
 
 
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(BUCKETS)).astype(np.int64)
-
-
-def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """How often the shingles of each bucket occur."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for s in shingle_sets(batch.column(1), words):
-                np.add.at(total, _bucket(s), 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
-
-    found = docs.mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(BUCKETS, np.int64)
-    total[found["bucket"].to_numpy()] = found["n"].to_numpy()
-    return total
-
-
-def _rarest(words: int, percent: int, frequencies: np.ndarray):
-    """So many of each text's rarest shingles that any text near enough shares one of its own with it."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rare = []
-            for s in shingle_sets(batch.column(1), words):
-                shared = -(-percent * len(s) // 100)  # at least so many are in any text near enough
-                rare.append(s[np.lexsort((s, frequencies[_bucket(s)]))[: len(s) - shared + 1]].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rare, pa.list_(pa.int64()))], names=["id", "rare"])
-
-    return run
-
-
 def _regions(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """A row for each text and each tree in which it shares its region: id, region keys by depth, size."""
-    read = texts.select("id", F.concat("signature", "signature").alias("twice"), F.explode(F.array(*map(F.lit, range(0, TREES * DEPTH, DEPTH)))).alias("place"))
-    members = read.select("id", *[F.xxhash64("place", F.slice("twice", F.col("place") + 1, n)).alias(f"k{n}") for n in LEVELS])
-    sizes = members.groupBy(f"k{LEVELS[0]}").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return checkpoint(spark, members.join(sizes, f"k{LEVELS[0]}"), "regions")
+    """A row for each text and each tree in which it shares its region: id, region, the part of the region that
+    it is ordered in, and its place in the order."""
+    read = texts.select("id", F.concat("signature", "signature").alias("twice"), F.explode(F.array(*map(F.lit, range(0, TREES * DEPTH, DEPTH)))).alias("tree"))
+    keys = [F.xxhash64("tree", F.slice("twice", F.col("tree") + 1, n)).alias(f"k{n}") for n in LEVELS]
+    rows = read.select("id", *keys, F.slice("twice", F.col("tree") + 1, LEVELS[-1]).alias("order"))
+    part = F.col(f"k{LEVELS[0]}")
+    for n in LEVELS:
+        sizes = rows.groupBy(f"k{n}").agg(F.count(F.lit(1)).alias(f"size{n}"))
+        sizes = sizes.where("size4 > 1") if n == LEVELS[0] else sizes.where(F.col(f"size{n}") > LARGE)
+        rows = rows.join(sizes, f"k{n}", "inner" if n == LEVELS[0] else "left")
+        if n != LEVELS[-1]:
+            part = F.when(F.col(f"size{n}") > LARGE, F.col(f"k{LEVELS[LEVELS.index(n) + 1]}")).otherwise(part)
+    pieces = F.ceil(F.coalesce(f"size{LEVELS[-1]}", F.lit(1)) / LARGE)
+    part = F.xxhash64(part, F.pmod(F.xxhash64("id"), pieces))
+    return checkpoint(spark, rows.select("id", F.col(f"k{LEVELS[0]}").alias("region"), F.col("size4").alias("size"), part.alias("part"), "order"), "regions")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b: neighbours in each order, and each text with the most central one of its part."""
+    central = members.groupBy("id").agg(F.sum("size").alias("weight"))
+    ordered = Window.partitionBy("part").orderBy("order", "id")
+    near = members.select("id", F.lead("id").over(ordered).alias("other"))
+    middle = members.join(central, "id").groupBy("part").agg(F.max_by("id", F.struct("weight", "id")).alias("other"))
+    pairs = near.union(members.join(middle, "part").select("id", "other")).where("id <> other")
+    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _candidates(spark: SparkSession, members: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of ids that some tree puts close together."""
-    central = members.groupBy("id").agg(F.sum("size").alias("weight"))
-    large = members.where(F.col("size") > SMALL).join(central, "id")
-    pairs, level = [], members.where(F.col("size") <= SMALL)
-    for i, n in enumerate(LEVELS):
-        key = f"k{n}"
-        if i:
-            sizes = large.groupBy(key).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-            large = checkpoint(spark, large.drop("size").join(sizes, key), "regions")
-            level, large = large.where(F.col("size") <= SMALL), large.where(F.col("size") > SMALL)
-        group = level.groupBy(key).agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        later = F.expr("transform(ids, (x, i) -> struct(x AS a, slice(ids, i + 2, size(ids)) AS rest))")
-        pairs.append(group.select(F.explode(later).alias("p")).select("p.a", F.explode("p.rest").alias("b")))
-        middle = large.groupBy(key).agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
-        star = large.join(middle, key).where("id <> centre")
-        pairs.append(star.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")))
-    out = pairs[0]
-    for p in pairs[1:]:
-        out = out.union(p)
-    return out.distinct()
+def _unconnected(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """id and component of all texts that share a region with a text of another component."""
+    placed = members.select("id", "region").join(labels, "id")
+    mixed = placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(mixed, "region").select("id", "component").distinct()
 
 
 def _across(spark: SparkSession, docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``texts`` (id, component, n_shingles) in different components that share a rare shingle."""
-    rare = docs.mapInArrow(_rarest(words, percent, _frequencies(docs, words)), "id long, rare array<long>")
-    held = rare.join(texts.select("id", "component", "n_shingles").hint("merge"), "id")
-    held = checkpoint(spark, held.select("id", "component", "n_shingles", F.explode("rare").alias("shingle")), "shingles")
-    holders = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count(F.lit(1)) / HOLDERS).alias("parts"))
-    held = held.join(holders.where("low < high").select("shingle", "parts"), "shingle")
+    """Pairs (a, b) of ``texts`` (id, component, n_shingles) in different components that share a rare shingle.
+
+    Shingles found in one component only can't join two of them; they count as the rarest. A text whose share
+    of rare shingles consists of these has no partner. The others go by how many texts hold them."""
+    chosen = docs.join(texts.select(F.col("id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
+    sets = chosen.mapInArrow(_sets(words), "id long, hashes array<long>")
+    held = checkpoint(spark, sets.join(texts, "id").select("id", "component", "n_shingles", F.explode("hashes").alias("shingle")), "shingles")
+    holders = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+    shared = held.join(holders.where("low < high").select("shingle", "n"), "shingle")
+    own = shared.groupBy("id", "component", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    # at least percent of a text's shingles are in any text near enough, so one of the others and one more is
+    rarest = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1 - (F.col("n_shingles") - F.size("shared"))
+    held = own.where(rarest > 0).select("id", "component", "n_shingles", F.explode(F.slice("shared", F.lit(1), rarest.cast("int"))).alias("s"))
+    held = checkpoint(spark, held.select("id", "component", "n_shingles", "s.shingle", F.ceil(F.col("s.n") / HOLDERS).alias("parts")), "shingles")
     # a shingle with many holders is spread over several tasks
     one = held.select("shingle", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("n_shingles").alias("n_a"))
     other = held.select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("n_b"))
@@ -149,9 +124,10 @@ def _confirmed(spark: SparkSession, docs: DataFrame, texts: DataFrame, pairs: Da
     """The pairs whose full shingle sets overlap by at least ``percent``."""
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("signature").alias(f"sig_{end}"), F.col("n_shingles").alias(f"n_{end}")), end)
-    # the share of equal values estimates the overlap within about 0.04; 0.18 below the limit is safe
+    # the share of equal values estimates the overlap within about 0.04; only pairs seven times that below the
+    # limit are passed over, which a pair at the limit is once in a million million
     equal = F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda x: x))
-    likely = (equal >= int(TREES * DEPTH * (percent / 100 - 0.18))) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    likely = (equal >= int(TREES * DEPTH * (percent / 100 - 0.3))) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
     pairs = checkpoint(spark, pairs.where(likely).select("a", "b"), "candidates")
     # texts meet the ids in a shuffle at any size; the ids grow with the table and aren't broadcast
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
@@ -176,10 +152,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     first = profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature"))
     first = checkpoint(spark, first, "sets")
     members = _regions(spark, first)
-    found = components(spark, _confirmed(spark, docs, first, _candidates(spark, members), words, percent))
+    found = components(spark, _confirmed(spark, docs, first, _candidates(members), words, percent))
     found = checkpoint(spark, found, "components")
-    hidden = first.join(members.where(F.col("size") > SMALL).select("id").distinct(), "id")
-    hidden = hidden.join(found.withColumnRenamed("vertex", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labels = first.join(found.withColumnRenamed("vertex", "id"), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    hidden = checkpoint(spark, _unconnected(members, labels).join(first.select("id", "n_shingles"), "id"), "unconnected")
     more = _confirmed(spark, docs, first, _across(spark, docs, hidden, words, percent), words, percent)
     for end in ("a", "b"):
         label = found.select(F.col("vertex").alias(end), F.col("component").alias(f"of_{end}"))

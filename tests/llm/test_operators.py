@@ -28,9 +28,9 @@ def prose(seed, n):
 ODD = [None, "", " \n\t", "one", "Ünï 😀 <|endoftext|>  x", "a" * 5000, "same text here now", "same text here now"]
 
 
-@pytest.mark.parametrize("small", [48, 3])
-def test_near_texts_equal_brute_force(spark, monkeypatch, small):
-    monkeypatch.setattr(near_texts, "SMALL", small)
+@pytest.mark.parametrize("large", [1000, 3])
+def test_near_texts_equal_brute_force(spark, monkeypatch, large):
+    monkeypatch.setattr(near_texts, "LARGE", large)
     base = prose(1, 120).split()
     copies = [" ".join([*base[:i], "changed", *base[i + 1 :]]) for i in range(0, 120, 2)]
     # each text of the chain is near the next one only
@@ -55,7 +55,7 @@ def test_near_texts_equal_brute_force(spark, monkeypatch, small):
 
 
 def test_near_texts_finds_pairs_among_many_variants(spark, monkeypatch):
-    monkeypatch.setattr(near_texts, "SMALL", 3)
+    monkeypatch.setattr(near_texts, "LARGE", 3)
     # variants of one template, too far from each other; each has one near text
     base, texts = prose(5, 200).split(), []
     for i in range(60):
