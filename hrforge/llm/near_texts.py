@@ -91,6 +91,15 @@ def _candidates(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def _chosen(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each text with one member of its region, picked by a hash, if that belongs to another
+    component. Texts too far from the centre of a large group of copies get another chance in each tree."""
+    placed = members.select("id", "region").join(labels, "id")
+    picked = placed.groupBy("region").agg(F.max_by(F.struct("id", "component"), F.xxhash64("region", "id")).alias("other"))
+    pairs = placed.join(picked, "region").where("component <> other.component")
+    return pairs.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
+
+
 def _unconnected(members: DataFrame, labels: DataFrame) -> DataFrame:
     """id and component of all texts that share a region with a text of another component."""
     placed = members.select("id", "region").join(labels, "id")
@@ -98,6 +107,15 @@ def _unconnected(members: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.join(mixed, "region").select("id", "component").distinct()
 
 
+def _merged(spark: SparkSession, labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The components (id, component) after the texts of ``links`` (a, b) are joined."""
+    for end in ("a", "b"):
+        links = links.join(labels.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}")), end)
+    joined = components(spark, links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    joined = joined.select(F.col("vertex").alias("component"), F.col("component").alias("joined"))
+    return checkpoint(spark, labels.join(joined, "component", "left").select("id", F.coalesce("joined", "component").alias("component")), "components")
+
+
 def _across(spark: SparkSession, docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (a, b) of ``texts`` (id, component, n_shingles) in different components that share a rare shingle.
 
@@ -110,14 +128,17 @@ def _across(spark: SparkSession, docs: DataFrame, texts: DataFrame, words: int,
     shared = held.join(holders.where("low < high").select("shingle", "n"), "shingle")
     own = shared.groupBy("id", "component", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
     # at least percent of a text's shingles are in any text near enough, so one of the others and one more is
-    rarest = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1 - (F.col("n_shingles") - F.size("shared"))
-    held = own.where(rarest > 0).select("id", "component", "n_shingles", F.explode(F.slice("shared", F.lit(1), rarest.cast("int"))).alias("s"))
-    held = checkpoint(spark, held.select("id", "component", "n_shingles", "s.shingle", F.ceil(F.col("s.n") / HOLDERS).alias("parts")), "shingles")
+    alone = F.col("n_shingles") - F.size("shared")
+    rarest = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1 - alone
+    held = own.where(rarest > 0).select("id", "component", "n_shingles", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), rarest.cast("int"))).alias("place", "s"))
+    held = checkpoint(spark, held.select("id", "component", "n_shingles", "s.shingle", (F.col("n_shingles") - F.col("alone") - F.col("place")).alias("rest"), F.ceil(F.col("s.n") / HOLDERS).alias("parts")), "shingles")
     # a shingle with many holders is spread over several tasks
-    one = held.select("shingle", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("n_shingles").alias("n_a"))
-    other = held.select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("n_b"))
-    pairs = one.join(other, ["shingle", "part"]).where((F.col("of_a") < F.col("of_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-    return pairs.select("a", "b").distinct()
+    side = lambda end: [F.col(c).alias(f"{name}_{end}") for c, name in (("component", "of"), ("n_shingles", "n"), ("rest", "rest"))]
+    one = held.select("shingle", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.col("id").alias("a"), *side("a"))
+    other = held.select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("id").alias("b"), *side("b"))
+    # two texts can't share more than what is left from their first common shingle on; near ones share enough there
+    enough = (100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    return one.join(other, ["shingle", "part"]).where((F.col("of_a") < F.col("of_b")) & enough).select("a", "b").distinct()
 
 
 def _confirmed(spark: SparkSession, docs: DataFrame, texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -152,17 +173,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     first = profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature"))
     first = checkpoint(spark, first, "sets")
     members = _regions(spark, first)
-    found = components(spark, _confirmed(spark, docs, first, _candidates(members), words, percent))
-    found = checkpoint(spark, found, "components")
-    labels = first.join(found.withColumnRenamed("vertex", "id"), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    labels = first.select("id", F.col("id").alias("component"))
+    labels = _merged(spark, labels, _confirmed(spark, docs, first, _candidates(members), words, percent))
+    labels = _merged(spark, labels, _confirmed(spark, docs, first, _chosen(members, labels), words, percent))
     hidden = checkpoint(spark, _unconnected(members, labels).join(first.select("id", "n_shingles"), "id"), "unconnected")
-    more = _confirmed(spark, docs, first, _across(spark, docs, hidden, words, percent), words, percent)
-    for end in ("a", "b"):
-        label = found.select(F.col("vertex").alias(end), F.col("component").alias(f"of_{end}"))
-        more = more.join(label, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
-    joined = components(spark, more.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
-    same = first.join(found, first["id"] == found["vertex"], "left").select("set_key", "n_shingles", F.coalesce("component", "id").alias("part"))
-    same = same.join(joined, same["part"] == joined["vertex"], "left").select("set_key", "n_shingles", F.coalesce("component", "part").alias("component"))
+    labels = _merged(spark, labels, _confirmed(spark, docs, first, _across(spark, docs, hidden, words, percent), words, percent))
+    same = first.join(labels, "id").select("set_key", "n_shingles", "component")
     out = profiles.join(same, ["set_key", "n_shingles"], "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
