@@ -9,6 +9,7 @@ class words instead.
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hrforge.llm.page_blocks import blocks
 from hrforge.llm.tables import bounded_sample
@@ -25,6 +27,7 @@ PATH, WORDS, HIDDEN = 96, 24, 12
 WIDTH = PATH + WORDS + 2
 BATCH_BLOCKS = 8192
 _NAME = re.compile(r"[a-z0-9]+")
+SETTLED = 0.01  # distance of a block's probability from its label
 _ARTICLE = {"article", "main"}
 _AROUND = {"nav", "footer", "header", "aside", "form", "head", "menu", "dialog", "ad", "ads", "advert", "comments", "comment", "cookie", "sidebar"}
 # class words by which sites without semantic elements name the parts of a page
@@ -141,12 +144,12 @@ class Labeller:
         return out
 
     def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], rounds: int = 14, batch: int = 32, seed: int = 9) -> Labeller:
-        """Adam on the logistic loss of all blocks."""
+        """Adam on the logistic loss of all blocks, until a round is wrong by less than SETTLED on average."""
         weights = [self.ahead.w, self.back.w, self.out]
         first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
         rng = np.random.default_rng(seed)
         for _ in range(rounds):
-            order = rng.permutation(len(pages))
+            order, wrong = rng.permutation(len(pages)), []
             for at in range(0, len(order), batch):
                 some = [pages[i] for i in order[at : at + batch]]
                 x, mask = _stack([p for p, _ in some])
@@ -154,6 +157,7 @@ class Labeller:
                 kept: tuple[list, list] = ([], [])
                 top = self._top(x, mask, kept)
                 error = np.where(mask, _sigmoid(top @ self.out) - y[..., 0], 0).astype(np.float32) / mask.sum()
+                wrong.append(np.abs(error).sum())
                 d = error[..., None] * self.out
                 grads = [
                     self.ahead.backward(x, mask, kept[0], d[..., :HIDDEN]),
@@ -165,6 +169,8 @@ class Labeller:
                     m += 0.1 * (g - m)
                     v += 0.01 * (g * g - v)
                     w -= 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-7)
+            if np.mean(wrong) < SETTLED:
+                break
         return self
 
 
@@ -197,7 +203,7 @@ def rearranged(page: list[Block], labels: np.ndarray, others: list[str], rng: np
     def part(base: tuple[str, ...]) -> list[tuple[tuple[str, ...], str, float]]:
         name = f"{rng.choice(['div', 'section', 'ul', 'aside', 'form', 'nav'])} {rng.choice(_OTHER_NAMES)}"
         inner = str(rng.choice(["p", "li", "div", "h3"]))
-        return [((*base, name, inner), str(rng.choice(others)), 0.0) for _ in range(rng.integers(1, 6))]
+        return [((*base, name, inner), others[rng.integers(len(others))], 0.0) for _ in range(rng.integers(1, 6))]
 
     for _ in range(rng.integers(0, 3)):
         at = int(rng.integers(0, len(middle) + 1))
@@ -208,20 +214,32 @@ def rearranged(page: list[Block], labels: np.ndarray, others: list[str], rng: np
     return [(p, t) for p, t, _ in rows], np.array([y for _, _, y in rows], np.float32)
 
 
-def train(pages: DataFrame, sample: int = 160, longest: int = 40) -> Labeller:
-    """Train on at most ``sample`` of ``pages`` (page_id, html) and a rearranged copy of each; of pages
-    with more than ``longest`` blocks the first and last ones teach."""
-    chosen = bounded_sample(pages.where("html IS NOT NULL").select("page_id").distinct(), "page_id", sample)
-    rows = pages.join(chosen.hint("broadcast"), "page_id").select("page_id", "html").orderBy("page_id", "html").limit(sample).collect()
+def _fitted(rows: list[str], longest: int) -> Labeller:
     half = longest // 2
     short = lambda x: x if len(x) <= longest else [*x[:half], *x[-half:]] if isinstance(x, list) else np.r_[x[:half], x[-half:]]
-    parsed = [(short(p), short(y)) for r in rows if (y := taught(p := blocks(r["html"]))) is not None]
+    parsed = [(short(p), short(y)) for html in rows if (y := taught(p := blocks(html))) is not None]
     rng = np.random.default_rng(11)
     others = [t for p, _ in parsed for _, t in p] or [""]
     parsed += [rearranged(p, y, others, rng) for p, y in parsed]
     return Labeller.fresh().fit([(vectors(p), y) for p, y in parsed]) if parsed else Labeller.fresh()
 
 
+def train(pages: DataFrame, sample: int = 160, longest: int = 40) -> Labeller:
+    """Train on at most ``sample`` of the ``pages`` (page_id, html) with an article or main element and a
+    rearranged copy of each; of pages with more than ``longest`` blocks the first and last ones teach. The sample
+    is fitted in one Spark task, whose numpy uses no more threads than the task has cores."""
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[^a-z]")).select("page_id", "html")
+    chosen = bounded_sample(marked.select("page_id").distinct(), "page_id", sample)
+    rows = marked.join(chosen.hint("broadcast"), "page_id").orderBy("page_id", "html").limit(sample)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        html = [h for batch in batches for h in batch["html"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(_fitted(html, longest))])], names=["labeller"])
+
+    fitted = rows.coalesce(1).mapInArrow(fit, "labeller binary").first()  # None without any row
+    return pickle.loads(fitted["labeller"]) if fitted else Labeller.fresh()
+
+
 def extract(pages: DataFrame, labeller: Labeller) -> DataFrame:
     """page_id, url and text of every row of ``pages`` (page_id, url, html; other columns are ignored):
     the blocks labelled as main text, one per line. NULL and empty pages have an empty text."""
