@@ -1,9 +1,11 @@
 """Toxicity of texts by compression distance.
 
-Two zstandard dictionaries are made from labelled texts, one of wording typical of toxic texts and one
-of wording typical of ordinary ones. A text is read in windows of a few words; a window that the toxic
-dictionary shortens more than the ordinary one counts at each of several thresholds. A calibration on
-labelled texts that the dictionaries have not seen turns those shares into a probability.
+Two zstandard dictionaries are trained, one on passages of ordinary texts, the other on the wording that
+sets toxic texts apart, beside the same ordinary passages. A text is read in windows of a few words; a
+window that the toxic dictionary shortens more than the ordinary one counts at each of several
+thresholds. A calibration on labelled texts that the dictionaries have not seen turns those shares into a
+probability. Nothing depends on the language: words that share a beginning support each other, so
+inflected insults are learnt from few texts.
 """
 
 from __future__ import annotations
@@ -16,15 +18,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrforge.llm.tables import bounded_sample
 from hrforge.session import checkpoint
 
 WINDOW_WORDS = 4
-DICTIONARY_BYTES = 800
-EVIDENCE = 20.0  # least support of a wording, in units of log-likelihood
+ORDINARY_BYTES = 32768
+TOXIC_BYTES = 4096
+PASSAGES = 30_000  # ordinary passages that teach, at most, each of up to PASSAGE_CHARS
+PASSAGE_CHARS = 256
+STEM_CHARS = (4, 9)  # lengths of the word beginnings whose support is counted
+EVIDENCE = 20.0  # least support of a word beginning, in units of log-likelihood
 # Dictionaries and windows share this mark. It always matches, which pays the fixed cost of a
 # compressed block, so that even one matching word in a window shows in its length.
 _MARK = b"#0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ#"
@@ -37,29 +43,56 @@ def _words(text: str | None) -> list[str]:
 
 
 def _contexts(texts: DataFrame) -> DataFrame:
-    """word, ordinary, toxic: in how many different surroundings each word occurs in either kind of
-    ``texts`` (toxic, text); copies of a text add nothing."""
+    """toxic, word: a row for each different word before ``word`` in either kind of ``texts`` (toxic,
+    text); copies of a text add nothing. Words are cut to twice the longest counted beginning."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for kind, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = _words(text)
+                words = [w[: 2 * STEM_CHARS[1]] for w in _words(text)]
                 pairs = list(set(zip(["", *words], words, strict=False)))
                 before, word = [p[0] for p in pairs], [p[1] for p in pairs]
                 yield pa.RecordBatch.from_arrays([pa.array([kind] * len(pairs), pa.int64()), pa.array(before, pa.string()), pa.array(word, pa.string())], names=["toxic", "before", "word"])
 
-    seen = texts.select(F.col("toxic").cast("long"), "text").mapInArrow(run, "toxic long, before string, word string").distinct()
-    return seen.groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic"))
+    seen = texts.select(F.col("toxic").cast("long"), "text").mapInArrow(run, "toxic long, before string, word string")
+    return seen.distinct().select("toxic", "word")
 
 
-def _dictionary(contexts: DataFrame, own: str, other: str, totals: Row) -> bytes:
-    """Wording much likelier in one kind of text, the strongest last, where it costs least to refer to.
-    Only as many words as a dictionary can hold reach the driver."""
-    ratio = F.col(own) / F.lit(totals[own] or 1) * F.lit(totals[other] or 1) / (F.col(other) + 0.5)
-    strong = contexts.where((F.length("word") >= 4) & (F.col(own) > 0)).withColumn("ratio", ratio).where("ratio > 8")
-    strong = strong.select("word", (F.col(own) * F.log("ratio")).alias("support")).where(F.col("support") >= EVIDENCE)
-    best = strong.orderBy(F.desc("support"), F.desc("word")).limit(DICTIONARY_BYTES // 5 + 1).collect()
-    return "".join(f" {r['word']}" for r in reversed(best)).encode()[-DICTIONARY_BYTES:] + b" "
+def _passages(texts: DataFrame) -> DataFrame:
+    """passage: the words of ``texts`` (text) in stretches of equal length."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                words = " ".join(_words(text.as_py()))
+                parts = [words[i : i + PASSAGE_CHARS] for i in range(0, len(words), PASSAGE_CHARS)]
+                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.string())], names=["passage"])
+
+    return texts.select("text").mapInArrow(run, "passage string").distinct()
+
+
+def _telling_words(contexts: DataFrame) -> DataFrame:
+    """word, support: words of toxic texts with a beginning that is much likelier there than in ordinary
+    ones, and how strongly the labels support it."""
+    lengths = F.sequence(F.lit(STEM_CHARS[0]), F.least(F.length("word"), F.lit(STEM_CHARS[1])))
+    words = contexts.where(F.length("word") >= STEM_CHARS[0]).groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic"))
+    stems = words.select("*", F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("stem"))
+    counts = stems.groupBy("stem").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    totals = counts.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).first()
+    ratio = F.col("toxic") / F.lit(totals["toxic"] or 1) * F.lit(totals["ordinary"] or 1) / (F.col("ordinary") + 0.5)
+    strong = counts.where("toxic > 0").withColumn("ratio", ratio).where("ratio > 8").select("stem", (F.col("toxic") * F.log("ratio")).alias("support"))
+    return stems.where("toxic > 0").join(strong.where(F.col("support") >= EVIDENCE), "stem").groupBy("word").agg(F.max("support").alias("support"))
+
+
+def _dictionary(passages: list[str], size: int) -> bytes:
+    """The content of a dictionary trained on ``passages``, or all of them where they fit into it."""
+    samples = [f" {p} ".encode() for p in passages]
+    if sum(map(len, samples)) <= size:
+        return b"".join(samples)
+    try:
+        return zstandard.train_dictionary(size, samples, k=16, d=6).as_bytes()[256:]  # without the tables for entropy coding
+    except zstandard.ZstdError:  # too few to train on
+        return b"".join(samples)[-size:]
 
 
 @dataclass
@@ -75,7 +108,7 @@ class Model:
         for content in (self.ordinary, self.toxic):
             words = zstandard.ZstdCompressionDict(content + _MARK, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             settings = zstandard.ZstdCompressionParameters(
-                window_log=12, chain_log=12, hash_log=12, search_log=4, min_match=6, target_length=0, strategy=zstandard.STRATEGY_FAST,
+                window_log=17, chain_log=12, hash_log=17, search_log=4, min_match=5, target_length=0, strategy=zstandard.STRATEGY_FAST,
                 write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
             )
             words.precompute_compress(compression_params=settings)
@@ -126,7 +159,8 @@ def _measured(model: Model):
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Model:
     """Learn from at most ``per_class`` toxic and twice as many ordinary texts of ``docs`` (doc_id, text)
     with a label in ``labels`` (doc_id, toxic). Half of them make the dictionaries, half calibrate.
-    Texts stay in Spark; the driver gets the words of the dictionaries and a few numbers for each text.
+    Texts stay in Spark; the driver gets at most ``PASSAGES`` short passages, the telling words
+    and a few numbers for each text.
 
     With no text of one class, every text gets the share of toxic labels as its score."""
     labels = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -137,12 +171,12 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Model:
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("teaches", turn == 1)), "doc_id")
     sample = checkpoint(docs.sparkSession, sample, "toxicity")
     share = counts.get(1, 0) / max(1, sum(counts.values()))
-    contexts = checkpoint(docs.sparkSession, _contexts(sample.where("teaches")), "toxicity")
-    totals = contexts.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).first()
-    model = Model(_dictionary(contexts, "toxic", "ordinary", totals), _dictionary(contexts, "ordinary", "toxic", totals), np.zeros(1), np.ones(1), np.zeros(1))
-    size = min(len(model.toxic), len(model.ordinary))
-    if size > 1:  # dictionaries of one length treat wording that they lack alike
-        model.toxic, model.ordinary = model.toxic[-size:], model.ordinary[-size:]
+    teachers = sample.where("teaches")
+    contexts = checkpoint(docs.sparkSession, _contexts(teachers), "toxicity")
+    ordinary = _dictionary([r["passage"] for r in bounded_sample(_passages(teachers.where("toxic = 0")), "passage", PASSAGES).collect()], ORDINARY_BYTES)
+    telling = _telling_words(contexts).orderBy(F.desc("support"), "word").limit(TOXIC_BYTES).collect()
+    toxic = _dictionary([r["word"] for r in reversed(telling)], TOXIC_BYTES)
+    model = Model(ordinary + toxic, ordinary + b"#" * len(toxic), np.zeros(1), np.ones(1), np.zeros(1))
     held = sample.where("NOT teaches").select("doc_id", "text").mapInArrow(_measured(model), "doc_id long, features array<double>")
     held = held.join(chosen, "doc_id").orderBy("toxic", "doc_id").select("features", "toxic").collect()
     x = np.array([r["features"] for r in held] or [features("", *model.compressors())])

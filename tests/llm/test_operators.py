@@ -169,6 +169,26 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score(docs(spark, ODD), model).where("score between 0 and 1").count() == len(ODD)
 
 
+def test_toxicity_learns_inflected_insults_of_several_languages(spark):
+    # invented prose; invented insults whose endings vary mark the toxic half, a fifth of it in a second language
+    def text(i):
+        words = prose(i, 80).split()
+        stem = "vrulk" if i % 10 else "zhömp"
+        return " ".join(f"{w} {stem}{words[k - 1]}" if i % 2 == 0 and k % 9 == 0 else w for k, w in enumerate(words))
+
+    frame = spark.createDataFrame([(i, text(i), 1 - i % 2) for i in range(600)] + [(600, None, 1), (601, "", 0)], "doc_id long, text string, toxic int")
+    model = toxicity.train(frame.select("doc_id", "text").where("doc_id < 450 OR doc_id >= 600"), frame.select("doc_id", "toxic"))
+    out = toxicity.score(frame.where("doc_id BETWEEN 450 AND 599"), model).join(frame, "doc_id")
+    found = {r["second"]: r["share"] for r in out.where("toxic = 1").groupBy((F.col("doc_id") % 10 == 0).alias("second")).agg(F.avg((F.col("score") >= 0.3).cast("int")).alias("share")).collect()}
+    assert min(found.values()) >= 0.9 and len(found) == 2
+    assert out.where("toxic = 0 AND score >= 0.3").count() <= 4
+
+
+def test_toxicity_without_labels(spark):
+    model = toxicity.train(docs(spark, ODD), spark.createDataFrame([], "doc_id long, toxic int"))
+    assert toxicity.score(docs(spark, ODD), model).where("score < 0.3").count() == len(ODD)
+
+
 def test_licences(spark):
     mit = "Copyright (c) 2020 Ann Lee\n\n" + LICENCES["MIT"].upper().replace(",", " ,")
     rows = {r["doc_id"]: r for r in licences.scan(spark, docs(spark, [mit, "Some text.\nReleased under the MIT Licence.\nMore.", None, "MIT"])).collect()}
