@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIZE, WORDS = 128, 5
-PER_RANGE = 5000  # documents that are put in order together
-MOST_RANGES = 10_000
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -53,59 +51,3 @@ def containment(a: Column, b: Column) -> Column:
 def as_text(a: Column) -> Column:
     """Sixteen hexadecimal digits for each hash."""
     return F.array_join(F.transform(a, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
-
-
-def with_next(docs: DataFrame, compute) -> DataFrame:
-    """Every row (doc_id, text) with the columns that ``compute`` adds, and under next_<name> those of the
-    next document in descending order of doc_id; the last is followed by the first.
-
-    Documents are put in order in ranges of ids. Each range also gets the first document of the next one,
-    so no task sees more than a range. doc_id has to be unique.
-    """
-    count = docs.count()
-    ranges = max(1, min(MOST_RANGES, count // PER_RANGE))
-    wanted = [i / ranges for i in range(ranges)]
-    bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", wanted, 10 * MOST_RANGES)).first()[0] or [0]))
-    step = max(1, round(len(bounds) ** 0.5))
-    groups = [bounds[i : i + step] for i in range(0, len(bounds), step)]
-    reached = lambda values: F.size(F.filter(values, lambda b: b <= F.col("doc_id")))
-    outer = F.greatest(reached(F.array(*[F.lit(g[0]) for g in groups])), F.lit(1)) - 1
-    inner = F.greatest(reached(F.get(F.array(*[F.array(*map(F.lit, g)) for g in groups]), outer)), F.lit(1)) - 1
-    docs = docs.withColumn("range", (outer * step + inner).cast("int"))
-    tops = {r["range"]: r["top"] for r in docs.groupBy("range").agg(F.max("doc_id").alias("top")).collect()}  # at most MOST_RANGES
-    order = sorted(tops)
-    above = {tops[k]: order[(i + 1) % len(order)] for i, k in enumerate(order)}
-    goes_to = F.create_map(*[F.lit(x) for pair in above.items() for x in pair]) if above else F.create_map(F.lit(0), F.lit(0))
-    own = F.struct(F.col("range").alias("range"), F.lit(0).alias("copy"))
-    # the highest document of a range follows the lowest of the range above, the very highest the very lowest
-    copied = F.struct(F.element_at(goes_to, F.col("doc_id")).alias("range"), F.lit(1).alias("copy"))
-    places = F.when(F.col("doc_id").isin(list(above)), F.array(own, copied)).otherwise(F.array(own))
-    rows = docs.withColumn("place", F.explode(places)).select("doc_id", "text", "place.range", "place.copy").repartition("range")
-    rows = compute(rows)
-    names = [c for c in rows.columns if c not in ("range", "copy", "doc_id")]
-    from pyspark.sql import Window
-
-    order_by = Window.partitionBy("range").orderBy("copy", F.desc("doc_id"))
-    rows = rows.withColumn("next", F.lead(F.struct(*names)).over(order_by)).where("copy = 0")
-    return rows.select("doc_id", *names, *[F.col(f"next.{n}").alias(f"next_{n}") for n in names])
-
-
-def compare_edits(docs: DataFrame) -> DataFrame:
-    """For every row of ``docs`` (doc_id, text; other columns are ignored) its fingerprint and that of an
-    edited text, in which the last third of the characters is replaced by as many from the start of the
-    next document: doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and
-    near_next (resemblance to the edited text and to the next document), distinct_shingles and
-    contained_in_edited. NULL texts count as empty."""
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(docs, lambda df: with_fingerprint(df, "text", "print"))
-    n = F.length("text")
-    third = F.floor(n / 3).cast("int")
-    rows = rows.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third)))
-    rows = with_fingerprint(rows, "edited", "edited_print")
-    own, edited = F.col("print"), F.col("edited_print")
-    return rows.select(
-        "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(own).alias("fingerprint"), as_text(edited).alias("edited_fingerprint"),
-        resemblance(own, edited).alias("near_edited"), resemblance(own, F.col("next_print")).alias("near_next"),
-        distinct_shingles(own).alias("distinct_shingles"), containment(own, edited).alias("contained_in_edited"),
-    )

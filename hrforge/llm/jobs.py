@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrforge.llm import bpe_automaton, decontamination, fingerprints, language, licences, near_texts, near_vectors, packing, page_text, personal_data, toxicity, whitening
+from hrforge.llm import bpe_automaton, decontamination, language, licences, near_texts, near_vectors, packing, page_text, personal_data, toxicity, whitening
 from hrforge.llm.tables import is_held_out, read
 
 TOXIC = 0.3  # scores from here on count as toxic
@@ -59,11 +59,6 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they are."""
-    return fingerprints.compare_edits(read(spark, folder, "documents"))
-
-
 def link_near_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Components of all documents that share four fifths of their shingles of four words."""
     return near_texts.near_duplicates(spark, read(spark, folder, "documents"), words=4)

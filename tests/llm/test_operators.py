@@ -131,11 +131,22 @@ def test_packing_places_every_token_once(spark, tokenizer_dir):
     assert out.groupby("sequence_id")["length"].sum().max() <= 512
 
 
-def test_fingerprints(spark):
-    texts = [*ODD, prose(1, 90), prose(2, 90)]
-    rows = {r["doc_id"]: r for r in fingerprints.compare_edits(docs(spark, texts)).collect()}
-    assert len(rows) == len(texts) and rows[6]["fingerprint"] == rows[7]["fingerprint"]
-    assert rows[7]["near_next"] == 1.0 and rows[9]["near_next"] == 0.0 and 0.3 < rows[9]["near_edited"] < 0.8
+def test_fingerprints_equal_brute_force(spark):
+    def shingles(text):
+        words = (text or "").lower().split()
+        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+    texts = [*ODD, prose(1, 90), prose(1, 60), prose(2, 90)]
+    prints = fingerprints.with_fingerprint(docs(spark, texts), "text", "print").select("doc_id", "print")
+    pairs = prints.alias("a").join(prints.alias("b"), F.col("a.doc_id") <= F.col("b.doc_id"))
+    a, b = F.col("a.print"), F.col("b.print")
+    found = pairs.select("a.doc_id", "b.doc_id", fingerprints.resemblance(a, b), fingerprints.containment(a, b), F.size(fingerprints.merge(a, b))).collect()
+    assert len(found) == len(texts) * (len(texts) + 1) // 2
+    for i, j, alike, inside, size in found:  # sets below the size of a fingerprint are exact
+        x, y = shingles(texts[i]), shingles(texts[j])
+        if len(x | y) < fingerprints.SIZE:
+            assert size == len(x | y) and alike == pytest.approx(len(x & y) / len(x | y) if x | y else 1.0)
+            assert inside == pytest.approx(len(x & y) / len(x) if x else 1.0)
 
 
 def test_personal_data_spans_and_redaction(spark):
