@@ -37,41 +37,31 @@ def latest_compa_ratio(compensation: DataFrame) -> DataFrame:
     )
 
 
-def pay_in_force_months(compensation: DataFrame, first_month: Column, last_month: Column) -> DataFrame:
-    """(employee_id, month_start) -> the record in force at that month start: the latest
-    ``effective_date`` on or before it, ties to the greatest ``comp_id``.
-
-    Records are first reduced to the best one per employee and first month start they cover, then
-    each is spread over the months until the next such record. Every step is an aggregate, a window
-    over one employee's few change months, or an explode, so the work grows with employee-months.
-    """
-    pay = compensation.filter(F.col("effective_date").isNotNull())
-    start = dates.next_month_start("effective_date")
-    best = pay.groupBy("employee_id", start.alias("_m")).agg(
-        F.max(F.struct("effective_date", "comp_id", "salary", "compa_ratio")).alias("_r")
-    )
-    w = Window.partitionBy("employee_id").orderBy("_m")
-    spans = best.select(
-        "employee_id", "_m", "_r", F.lead("_m").over(w).alias("_next")
-    ).filter((F.col("_next").isNull() | (F.col("_next") > first_month)) & (F.col("_m") <= last_month))
-    hi = F.least(F.coalesce(F.add_months(F.col("_next"), -1), last_month), last_month)
-    lo = F.greatest(F.col("_m"), first_month)
-    return spans.select(
-        "employee_id", F.explode(dates.month_starts_between(lo, hi)).alias("month_start"),
-        F.col("_r.comp_id").alias("comp_id"), F.col("_r.effective_date").alias("effective_date"),
-        F.col("_r.salary").alias("salary"), F.col("_r.compa_ratio").alias("compa_ratio"),
+def pay_periods(compensation: DataFrame, first_month: Column, last_month: Column) -> DataFrame:
+    """(employee_id, periods): for every window month start from which another record is in force, that month
+    start and the record, in order. The record is the latest by ``effective_date`` on or before that day, ties to
+    the greatest ``comp_id``; an employee has at most one period for each month of the window."""
+    begins = F.greatest(dates.next_month_start("effective_date"), first_month)
+    record = F.struct("effective_date", "comp_id", "salary", "compa_ratio")
+    best = compensation.filter(F.col("effective_date").isNotNull()).groupBy("employee_id", begins.alias("begins")).agg(F.max(record).alias("record"))
+    return best.filter(F.col("begins") <= last_month).groupBy("employee_id").agg(
+        F.sort_array(F.collect_list(F.struct("begins", "record"))).alias("periods")
     )
 
 
 def salary_as_of(employees: DataFrame, compensation: DataFrame, first_month: Column, last_month: Column) -> DataFrame:
     """One row per employee row active at each window month start with the pay record in force then
-    (NULLs when none)."""
-    months = employees.select(
-        "employee_id", F.explode(active_months(employees, "hire_date", "exit_date", first_month, last_month)).alias("month_start")
-    )
-    pay = pay_in_force_months(compensation.distinct(), first_month, last_month)
-    out = months.join(pay, ["employee_id", "month_start"], "left")
-    return out.select("month_start", "employee_id", "comp_id", "effective_date", "salary", "compa_ratio")
+    (NULLs when none).
+
+    Employees meet their pay periods once, and months are spread out only after that join. Its sides grow with
+    the number of employees, so neither is sent whole to every machine."""
+    months = active_months(employees, "hire_date", "exit_date", first_month, last_month)
+    periods = pay_periods(compensation.distinct(), first_month, last_month).hint("merge")
+    rows = employees.select("employee_id", months.alias("months")).join(periods, "employee_id", "left")
+    rows = rows.select("employee_id", "periods", F.explode("months").alias("month_start"))
+    begun = F.filter("periods", lambda p: p["begins"] <= F.col("month_start"))
+    rows = rows.select("month_start", "employee_id", F.try_element_at(begun, F.lit(-1))["record"].alias("record"))
+    return rows.select("month_start", "employee_id", *[F.col(f"record.{c}").alias(c) for c in ("comp_id", "effective_date", "salary", "compa_ratio")])
 
 
 def market_compa_ratio(compensation: DataFrame, employees: DataFrame, jobs: DataFrame, growth: float = MARKET_GROWTH) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hrforge import jobs
-from hrforge.plans import model, quality
+from hrforge.plans import model, pay, quality
 from hrforge.sources.raw import RawTables
 from tests.fixtures import DEPARTMENTS, JOBS, LOCATIONS, D, employee, event, write_raw
 
@@ -81,3 +81,15 @@ def test_retention_model_beats_chance_on_later_snapshots(spark):
     assert scores.count() == 400
     assert scores.filter((F.col("exit_probability") < 0) | (F.col("exit_probability") > 1)).count() == 0
     assert D("2023-07-01") == scores.first()["snapshot_date"]
+
+
+def test_pay_of_every_month_is_not_sent_to_all_machines(spark, capsys):
+    staff = spark.createDataFrame([("E1", "2024-01-01", None)], "employee_id string, hire_date string, exit_date string")
+    staff = staff.selectExpr("employee_id", "date(hire_date) AS hire_date", "date(exit_date) AS exit_date")
+    paid = [("P1", "E1", "2024-02-01", 1.0, 0.9), ("P2", "E1", "2024-02-01", 2.0, 1.0), ("P3", "E1", "2024-03-02", 3.0, 1.1)]
+    paid = spark.createDataFrame(paid, "comp_id string, employee_id string, effective_date string, salary double, compa_ratio double")
+    first, last = F.lit("2024-01-01").cast("date"), F.lit("2024-04-01").cast("date")
+    found = pay.salary_as_of(staff, paid.withColumn("effective_date", F.to_date("effective_date")), first, last)
+    assert [r["comp_id"] for r in found.orderBy("month_start").collect()] == [None, "P2", "P2", "P3"]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
