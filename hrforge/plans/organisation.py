@@ -95,15 +95,12 @@ def workforce_movement(employees: DataFrame, history: DataFrame, jobs: DataFrame
     return rows.groupBy("quarter_start", "dept_id_safe").agg(*[F.count_if(F.col(c)).alias(c) for c in counts])
 
 
-def org_rollup(employees: DataFrame) -> DataFrame:
-    """Active employees directly and indirectly below each manager, the levels between them and whether
-    the manager is part of a reporting loop.
+def _reporting_pairs(lines: DataFrame) -> DataFrame:
+    """(employee_id, manager_id, level) for everybody's direct and indirect managers, by the shortest way.
 
     Each round doubles the levels covered: whoever is exactly ``span`` lines up passes on all managers
-    within ``span`` lines of their own. The shortest way to a manager counts, so loops end and nobody
-    counts twice."""
-    spark = employees.sparkSession
-    lines = employees.where("manager_id IS NOT NULL").select("employee_id", "manager_id").distinct()
+    within ``span`` lines of their own."""
+    spark = lines.sparkSession
     reached, span = checkpoint(spark, lines.withColumn("level", F.lit(1)), "reporting_lines"), 1
     while not (top := reached.where(F.col("level") == span)).isEmpty():
         onward = reached.select(F.col("employee_id").alias("via"), F.col("manager_id").alias("next"), F.col("level").alias("more"))
@@ -111,11 +108,82 @@ def org_rollup(employees: DataFrame) -> DataFrame:
         further = further.select("employee_id", F.col("next").alias("manager_id"), (F.col("level") + F.col("more")).alias("level"))
         shortest = reached.unionByName(further).groupBy("employee_id", "manager_id").agg(F.min("level").alias("level"))
         reached, span = checkpoint(spark, shortest, "reporting_lines"), 2 * span
-    active = employees.where("exit_date IS NULL").select("employee_id", F.lit(True).alias("active")).distinct()
-    below = F.col("active").isNotNull() & (F.col("employee_id") != F.col("manager_id"))
-    return reached.join(active, "employee_id", "left").groupBy("manager_id").agg(
-        F.count_if(below & (F.col("level") == 1)).alias("direct_reports"),
-        F.count_if(below).alias("total_reports"),
-        F.max(F.when(below, F.col("level"))).cast("long").alias("levels_below"),
-        F.bool_or(F.col("employee_id") == F.col("manager_id")).alias("in_loop"),
+    return reached
+
+
+def _gather(nodes: DataFrame) -> DataFrame:
+    """Add up ``staff`` and ``depth`` of everybody below each node along single reporting lines (``up``), and
+    spread ``shared`` to all nodes above.
+
+    Each round doubles the lines covered: a node passes what it has gathered to the node ``span`` lines up. Only
+    nodes in a loop are reached over any distance, so the rounds end when the nodes reached stay the same; these
+    are then ``shared`` too, and their own sums mean nothing."""
+    spark, span, before = nodes.sparkSession, 1, None
+    while True:
+        below = nodes.where("up IS NOT NULL").groupBy(F.col("up").alias("id")).agg(
+            F.sum("staff").alias("more"), (F.max("depth") + span).alias("deeper"), F.bool_or("shared").alias("passed_on")
+        )
+        onward = nodes.where("up IS NOT NULL").select(F.col("id").alias("up"), F.col("up").alias("next"))
+        nodes = checkpoint(spark, nodes.join(below, "id", "left").join(onward, "up", "left").select(
+            "id", F.col("next").alias("up"),
+            (F.col("staff") + F.coalesce("more", F.lit(0))).alias("staff"), F.greatest("depth", "deeper").alias("depth"),
+            (F.col("shared") | F.coalesce("passed_on", F.lit(False))).alias("shared"), F.col("more").isNotNull().alias("reached"),
+        ), "reporting_lines")
+        reached, span = nodes.where("reached").count(), 2 * span
+        if reached in (0, before):
+            return nodes.select("id", "staff", "depth", (F.col("shared") | F.col("reached")).alias("shared"))
+        before = reached
+
+
+def org_rollup(employees: DataFrame) -> DataFrame:
+    """Active employees directly and indirectly below each manager, the levels between them and whether
+    the manager is part of a reporting loop.
+
+    Below most managers everybody has one manager, so their teams are disjoint and simply add up. Teams can
+    overlap only in loops and above employees with several managers. These shared nodes are compared pair by
+    pair, each standing for itself and the disjoint teams that hang from it; the shortest way to a manager
+    counts, so loops end and nobody counts twice."""
+    spark = employees.sparkSession
+    staff = employees.groupBy("employee_id").agg(
+        F.count_if(F.col("exit_date").isNull()).cast("boolean").alias("active"), F.collect_set("manager_id").alias("managers")
+    )
+    leads = staff.select(F.explode("managers").alias("employee_id")).distinct().withColumn("leads", F.lit(True))
+    people = checkpoint(spark, staff.join(leads, "employee_id", "full_outer").select(
+        F.col("employee_id").alias("id"), F.coalesce("active", F.lit(False)).alias("active"), F.coalesce("managers", F.array().cast("array<string>")).alias("managers"),
+        (F.col("leads").isNotNull() | (F.size("managers") > 1)).alias("is_node"),
+    ), "reporting_lines")
+    single = F.size("managers") == 1
+    lines = people.select(F.explode("managers").alias("manager_id"), F.col("id").alias("employee_id"), "active", "is_node", single.alias("single"))
+    teams = lines.groupBy(F.col("manager_id").alias("id")).agg(
+        F.count_if(F.col("active") & (F.col("employee_id") != F.col("manager_id"))).alias("direct_reports"),
+        F.count_if(F.col("active") & ~F.col("is_node")).alias("others"), F.bool_or(~F.col("single")).alias("below_shared"),
+    )
+    others = F.coalesce("others", F.lit(0))
+    nodes = checkpoint(spark, people.where("is_node").join(teams, "id", "left").select(
+        "id", "active", "managers", F.coalesce("direct_reports", F.lit(0)).alias("direct_reports"), F.when(single, F.col("managers")[0]).alias("up"),
+        (others + F.col("active").cast("long")).alias("staff"), F.when(others > 0, 1).when(F.col("active"), 0).alias("depth"),
+        (F.coalesce("below_shared", F.lit(False)) | (F.size("managers") > 1)).alias("shared"),
+    ), "reporting_lines")
+    sums = _gather(nodes.select("id", "up", "staff", "depth", "shared"))
+    alone = sums.where("NOT shared").select("id", F.col("staff").alias("total"), F.col("depth").alias("levels"), F.lit(False).alias("in_loop"))
+
+    shared = sums.where("shared").select("id")
+    hanging = sums.where("NOT shared").join(nodes.select("id", "up"), "id").groupBy(F.col("up").alias("id")).agg(
+        F.sum("staff").alias("more"), (F.max("depth") + 1).alias("deeper")
+    )
+    own = checkpoint(spark, nodes.join(shared, "id", "left_semi").join(hanging, "id", "left").select(
+        "id", "managers", (F.col("staff") + F.coalesce("more", F.lit(0))).alias("staff"), F.greatest("depth", "deeper").alias("depth"),
+    ), "reporting_lines")
+    pairs = _reporting_pairs(own.select(F.col("id").alias("employee_id"), F.explode("managers").alias("manager_id")))
+    loop = F.col("employee_id") == F.col("manager_id")
+    itself = own.select(F.col("id").alias("employee_id"), F.col("id").alias("manager_id"), F.lit(0).alias("level"), F.lit(False).alias("loop"))
+    ways = pairs.select("employee_id", "manager_id", "level", loop.alias("loop")).union(itself)
+    ways = ways.join(own.select(F.col("id").alias("employee_id"), "staff", "depth"), "employee_id")
+    together = ways.groupBy(F.col("manager_id").alias("id")).agg(
+        F.sum(F.when(~F.col("loop"), F.col("staff"))).alias("total"), F.max(F.when(~F.col("loop"), F.col("level") + F.col("depth"))).alias("levels"),
+        F.bool_or("loop").alias("in_loop"),
+    )
+    return alone.union(together).join(nodes.select("id", "active", "direct_reports"), "id").select(
+        F.col("id").alias("manager_id"), "direct_reports", (F.col("total") - F.col("active").cast("long")).alias("total_reports"),
+        F.col("levels").cast("long").alias("levels_below"), "in_loop",
     ).where("total_reports > 0")

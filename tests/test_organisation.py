@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hrforge import jobs
 from hrforge.plans import organisation
+from hrforge.session import checkpoint
 from hrforge.sources import exports
 from hrforge.sources.raw import RawTables
 from hrforge.sources.sinks import read_published
@@ -69,6 +70,32 @@ def test_rollup_counts_all_levels_and_ends_in_loops(spark):
     assert organisation.org_rollup(staff.limit(0)).count() == 0
 
 
+def test_rollup_stores_no_more_rows_than_a_long_chain_has_people(spark, monkeypatch):
+    stored = []
+
+    def keep(spark, df, purpose):
+        kept = checkpoint(spark, df, purpose)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(organisation, "checkpoint", keep)
+    chain = [(f"E{i:03d}", f"E{i + 1:03d}", None) for i in range(200)]
+    staff = spark.createDataFrame(chain, "employee_id string, manager_id string, exit_date date")
+    got = {tuple(r) for r in organisation.org_rollup(staff).collect()}
+    assert got == {(f"E{i:03d}", 1, i, i, False) for i in range(1, 201)}
+    assert max(stored) <= 201
+
+
+def test_rollup_counts_nobody_twice_above_several_managers(spark):
+    rows = [("A", "B"), ("A", "C"), ("B", "D"), ("C", "D"), ("D", "E"), ("F", "A"), ("G", "F"), ("E", "H"), ("H", "E"), ("K", "H")]
+    staff = spark.createDataFrame([(*r, None) for r in rows], "employee_id string, manager_id string, exit_date date")
+    got = {tuple(r) for r in organisation.org_rollup(staff).collect()}
+    assert got == {
+        ("F", 1, 1, 1, False), ("A", 1, 2, 2, False), ("B", 1, 3, 3, False), ("C", 1, 3, 3, False), ("D", 2, 5, 4, False),
+        ("E", 2, 8, 5, True), ("H", 2, 8, 6, True),
+    }
+
+
 def test_heatmap_groups_unknown_levels(spark):
     staff = [("E1", "D1", "J1", None), ("E2", "D1", "J1", None), ("E3", None, "J7", None), ("E4", "D1", "J1", D("2024-01-01"))]
     staff = spark.createDataFrame(staff, "employee_id string, dept_id string, job_id string, exit_date date")
