@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RESULT_SCHEMA = "table_name string, column_name string, test string, failing_rows bigint"
@@ -106,9 +106,17 @@ def coverage(df: DataFrame, col: str, min_pct: float) -> DataFrame:
     return agg.select("non_null_count", "total", pct.alias("coverage_pct")).filter(F.col("coverage_pct") < F.lit(min_pct))
 
 
-def smallest_keys(keys: DataFrame, col: str, n: int = 5) -> DataFrame:
-    """One row with the ``n`` smallest distinct values of ``col``, ascending; a top-k, so each task
-    keeps only its own ``n`` best before they are merged."""
-    top = keys.select(col).filter(F.col(col).isNotNull()).distinct().orderBy(col).limit(n)
-    return top.agg(F.sort_array(F.collect_list(col)).alias("sample_keys"))
-
+def violations_by_check(found: DataFrame, names: Sequence[str], n: int = 5) -> DataFrame:
+    """One row per check of ``names``: violations (its rows in ``found``, which has the columns check and key) and
+    sample_keys (its ``n`` smallest keys, ascending). Every task keeps only its own ``n`` best keys of a check
+    before they are merged."""
+    keys = found.groupBy("check", "key").agg(F.count(F.lit(1)).alias("_n"))
+    place = F.row_number().over(Window.partitionBy("check").orderBy("key"))
+    smallest = keys.filter(F.col("key").isNotNull()).withColumn("_place", place).filter(F.col("_place") <= n)
+    smallest = smallest.groupBy("check").agg(F.sort_array(F.collect_list("key")).alias("sample_keys"))
+    counts = keys.groupBy("check").agg(F.sum("_n").alias("violations"))
+    checks = found.sparkSession.createDataFrame([(name,) for name in names], "check string")
+    return checks.join(counts, "check", "left").join(smallest, "check", "left").select(
+        "check", F.coalesce("violations", F.lit(0)).alias("violations"),
+        F.coalesce("sample_keys", F.array().cast("array<string>")).alias("sample_keys"),
+    )

@@ -3,11 +3,13 @@ invariants of the event log and stored codes that disagree with their defining r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrforge.functions.codes import enps_category, pay_band, potential_flag
-from hrforge.operators.checks import Test, run_tests, smallest_keys
+from hrforge.operators.checks import Test, run_tests, violations_by_check
 from hrforge.operators.joins import lookup_join, orphans
 from hrforge.sources.raw import RawTables
 from hrforge.sources.schemas import MODEL_TABLES, RAW_SCHEMAS
@@ -76,21 +78,35 @@ def source_tests(raw: RawTables) -> DataFrame:
     return run_tests({t: raw.table(t) for t in MODEL_TABLES}, source_test_list())
 
 
+def orphan_keys(raw: RawTables) -> DataFrame:
+    """(check, key): the distinct orphans of every foreign key, which the check is named after.
+
+    Parent and child keys meet in one aggregate that notes, in one bit for each foreign key, where a key is used,
+    so every table is read once and no task holds more than its share of the keys."""
+    parents = list(dict.fromkeys((parent, pk) for _, _, parent, pk in FOREIGN_KEYS))
+    uses: dict[str, list[Column]] = {}
+
+    def use(table: str, column: str, parent: tuple[str, str], bit: int) -> None:
+        entry = F.struct(F.lit(parents.index(parent)).alias("parent"), F.col(column).alias("key"), F.lit(1 << bit).alias("used"))
+        uses.setdefault(table, []).append(entry)
+
+    for parent in parents:
+        use(*parent, parent, 0)
+    for i, (child, fk, parent, pk) in enumerate(FOREIGN_KEYS, 1):
+        use(child, fk, (parent, pk), i)
+    keys = reduce(DataFrame.union, [raw.table(table).select(F.inline(F.array(*entries))) for table, entries in uses.items()])
+    found = keys.filter(F.col("key").isNotNull()).groupBy("parent", "key").agg(F.bit_or("used").alias("used"))
+    names = [F.when(F.col("used").bitwiseAND(1 << i) != 0, f"{child}.{fk}") for i, (child, fk, _, _) in enumerate(FOREIGN_KEYS, 1)]
+    return found.filter(F.col("used").bitwiseAND(1) == 0).select(F.explode(F.array_compact(F.array(*names))).alias("check"), "key")
+
+
 def foreign_key_integrity(raw: RawTables, sample: int = 5) -> DataFrame:
     """Per relationship: distinct orphan keys, the smallest few of them and the verdict."""
-    counts, samples = None, None
-    for child, fk, parent, pk in FOREIGN_KEYS:
-        o = orphans(raw.table(child), fk, raw.table(parent), pk)
-        name = F.lit(f"{child}.{fk}").alias("child")
-        c = o.agg(F.count(F.lit(1)).alias("orphan_count")).select(name, F.lit(f"{parent}.{pk}").alias("parent"), "orphan_count")
-        s = smallest_keys(o, "key", sample).select(name, "sample_keys")
-        counts = c if counts is None else counts.unionByName(c)
-        samples = s if samples is None else samples.unionByName(s)
-    out = counts.join(samples, "child", "left")
-    return out.select(
-        "child", "parent", "orphan_count",
-        F.coalesce(F.col("sample_keys"), F.array().cast("array<string>")).alias("sample_keys"),
-        (F.col("orphan_count") == 0).alias("passed"),
+    parents = {f"{child}.{fk}": f"{parent}.{pk}" for child, fk, parent, pk in FOREIGN_KEYS}
+    parent = F.coalesce(*[F.when(F.col("check") == c, p) for c, p in parents.items()])
+    return violations_by_check(orphan_keys(raw), list(parents), sample).select(
+        F.col("check").alias("child"), parent.alias("parent"), F.col("violations").alias("orphan_count"), "sample_keys",
+        (F.col("violations") == 0).alias("passed"),
     )
 
 
@@ -138,18 +154,8 @@ def timeline_checks(raw: RawTables, sample: int = 5) -> DataFrame:
         ("orphan_events", orphans(raw.workforce_events, "employee_id", raw.employees, "employee_id").withColumnRenamed("key", "employee_id")),
         ("under_age_hires", under_age_hires(raw.employees)),
     ]
-    counts, samples = None, None
-    for name, df in checks:
-        c = df.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(F.lit(name).alias("check"), "violations")
-        s = smallest_keys(df, "employee_id", sample).select(F.lit(name).alias("check"), "sample_keys")
-        counts = c if counts is None else counts.unionByName(c)
-        samples = s if samples is None else samples.unionByName(s)
-    out = counts.join(samples, "check", "left")
-    return out.select(
-        "check", "violations",
-        F.coalesce(F.col("sample_keys"), F.array().cast("array<string>")).alias("sample_keys"),
-        (F.col("violations") == 0).alias("passed"),
-    )
+    found = reduce(DataFrame.union, [df.select(F.lit(name).alias("check"), F.col("employee_id").alias("key")) for name, df in checks])
+    return violations_by_check(found, [name for name, _ in checks], sample).withColumn("passed", F.col("violations") == 0)
 
 
 def derived_code_checks(raw: RawTables) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hrforge import jobs
 from hrforge.plans import model, pay, quality
 from hrforge.sources.raw import RawTables
-from tests.fixtures import DEPARTMENTS, JOBS, LOCATIONS, D, employee, event, write_raw
+from tests.fixtures import DEPARTMENTS, JOBS, LOCATIONS, SIX, D, employee, event, write_raw
 
 
 def test_timeline_checks_find_seeded_defects(spark, tmp_path):
@@ -93,3 +93,9 @@ def test_pay_of_every_month_is_not_sent_to_all_machines(spark, capsys):
     assert [r["comp_id"] for r in found.orderBy("month_start").collect()] == [None, "P2", "P2", "P3"]
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_keys_are_not_gathered_in_one_task(spark, tmp_path, capsys):
+    folder = write_raw(spark, str(tmp_path / "keys"), employees=SIX)
+    quality.foreign_key_integrity(RawTables(spark, folder)).explain()
+    assert "SinglePartition" not in capsys.readouterr().out
