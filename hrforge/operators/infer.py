@@ -30,21 +30,34 @@ FITS: dict[str, Callable[[Column], Column]] = {
 }
 
 
+# What else fits a type: the narrower types whose values it takes.
+TAKES = {"double": ["bigint"], "timestamp": ["date"]}
+
+
+def narrowest_type(c: Column) -> Column:
+    """The first type that the text ``c`` fits. Numbers and days begin with a sign, point or digit, which all sort
+    before ":", so most words need no pattern."""
+    word = (c >= ":") & (c != "Infinity") & ~FITS["boolean"](c)
+    return F.when(word, "string").otherwise(F.coalesce(*[F.when(fits(c), kind) for kind, fits in FITS.items()]))
+
+
 def infer_types(text: DataFrame, declared: dict[str, str]) -> DataFrame:
     """One row per column of ``text`` (all strings; an empty field is NULL or empty): column_name,
     inferred_type (NULL if every field is empty), declared_type, filled_count, misfit_count (values that
     don't fit the declared type) and first_misfit (the smallest of them). Blanks belong to the value. A column
     missing in ``declared`` counts as declared string."""
+    values = [F.nullif(F.col(f"`{name}`"), F.lit("")).alias(f"value_{i}") for i, name in enumerate(text.columns)]
+    typed = text.select(*values).select("*", *[F.when(F.col(f"value_{i}").isNotNull(), narrowest_type(F.col(f"value_{i}"))).alias(f"type_{i}") for i in range(len(values))])
     counts, columns = [], []
     for i, name in enumerate(text.columns):
-        c, want = F.nullif(F.col(f"`{name}`"), F.lit("")), declared.get(name, "string")
-        wrong = c.isNotNull() & ~FITS[want](c)
+        c, kind, want = F.col(f"value_{i}"), F.col(f"type_{i}"), declared.get(name, "string")
+        wrong = F.lit(False) if want == "string" else ~kind.isin(want, *TAKES.get(want, []))
         counts += [F.count(c).alias(f"filled_{i}"), F.count_if(wrong).alias(f"wrong_{i}"), F.min(F.when(wrong, c)).alias(f"first_{i}")]
-        counts += [F.count_if(fits(c)).alias(f"{kind}_{i}") for kind, fits in FITS.items() if kind != "string"]
+        counts += [F.count_if(kind.isin(k, *TAKES.get(k, []))).alias(f"{k}_{i}") for k in FITS if k != "string"]
         filled = F.col(f"filled_{i}")
-        narrowest = F.coalesce(*[F.when(F.col(f"{kind}_{i}") == filled, kind) for kind in FITS if kind != "string"], F.lit("string"))
+        narrowest = F.coalesce(*[F.when(F.col(f"{k}_{i}") == filled, k) for k in FITS if k != "string"], F.lit("string"))
         columns.append(F.struct(
             F.lit(name.lower()).alias("column_name"), F.when(filled > 0, narrowest).alias("inferred_type"), F.lit(want).alias("declared_type"),
             filled.alias("filled_count"), F.col(f"wrong_{i}").alias("misfit_count"), F.col(f"first_{i}").alias("first_misfit"),
         ))
-    return text.agg(*counts).select(F.inline(F.array(*columns)))
+    return typed.agg(*counts).select(F.inline(F.array(*columns)))

@@ -41,3 +41,8 @@ def test_a_wrong_header_in_a_later_file_fails_only_that_table(spark, scratch):
     assert exports.load_csv(spark, f"{scratch}/in/a", "departments", f"{scratch}/wh")
     assert not exports.load_csv(spark, f"{scratch}/in/*", "departments", f"{scratch}/wh")
     assert spark.read.parquet(f"{scratch}/wh/raw/departments").count() == 1
+
+
+def test_a_value_is_matched_with_each_pattern_once(spark, capsys):
+    infer_types(spark.createDataFrame([("2024-01-01",)], "x string"), {"x": "date"}).explain()
+    assert capsys.readouterr().out.count("RLIKE") == 4
