@@ -7,7 +7,7 @@ from hrforge.plans import build
 from hrforge.plans.history import HistoryStore, employee_history
 from hrforge.plans.warehouse import Warehouse
 from hrforge.sources.load import raw_load
-from tests.fixtures import DEPARTMENTS, JOBS, LOCATIONS, D, employee, event, write_raw
+from tests.fixtures import DEPARTMENTS, JOBS, LOCATIONS, SIX, SIX_EVENTS, D, employee, event, write_raw
 
 T = dt.datetime
 
@@ -72,3 +72,11 @@ def test_raw_load_round_trip(spark, tmp_path):
         orig = spark.read.parquet(f"{src}/{table}.parquet")
         assert back.count() == n == orig.count()
         assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+
+
+def test_the_build_works_out_features_once(spark, tmp_path, monkeypatch):
+    calls, work = [], build.feat.feature_rows
+    monkeypatch.setattr(build.feat, "feature_rows", lambda *a, **k: calls.append(a) or work(*a, **k))
+    src = write_raw(spark, str(tmp_path / "src"), employees=SIX, workforce_events=SIX_EVENTS, jobs=JOBS, departments=DEPARTMENTS, locations=LOCATIONS)
+    build.warehouse_build(spark, src, str(tmp_path / "wh"), gate=False)
+    assert len(calls) == 1
