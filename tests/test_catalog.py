@@ -22,6 +22,18 @@ def test_layers_hold_the_queries_rows(spark, data_root, scratch):
         assert same_rows(rows_of(held(f"{layer}.{name}")), rows_of(known))
 
 
+def test_relations_read_staged_rows_that_were_worked_out_once(spark, data_root, scratch, monkeypatch):
+    read, store = {}, Catalog.table
+
+    def table(catalog, df, layer, relation):
+        read[relation] = df.inputFiles()
+        return store(catalog, df, layer, relation)
+
+    monkeypatch.setattr(Catalog, "table", table)
+    jobs.layer_catalog(spark, str(data_root / "sf0.001"), scratch, "once_")
+    assert not [f for name, files in read.items() if name.startswith("fact_") for f in files if "/raw/employees/" in f]
+
+
 def test_a_stopped_publish_keeps_the_earlier_rows(spark, scratch):
     catalog = Catalog(spark, scratch, "stopped_")
     catalog.table(spark.range(3), "core", "numbers")
