@@ -1,14 +1,15 @@
 """Data tests. A test counts its failing rows; zero means it passes.
 
 Row-level tests on one table (not NULL, accepted values, accepted range) are fused into a single
-aggregate per table, so a table is scanned once however many tests it carries. Uniqueness is one
-aggregate per key and relationships one anti-join per foreign key.
+aggregate per table, so a table is scanned once however many tests it carries. Uniqueness of a key and
+all relationships that refer to it are one aggregate per key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,57 +45,57 @@ def failing_condition(t: Test) -> Column:
     return cond
 
 
-def _row_tests(table: str, df: DataFrame, tests: Sequence[Test]) -> DataFrame:
-    agg = df.agg(*[F.count_if(failing_condition(t)).alias(f"_t{i}") for i, t in enumerate(tests)])
+def _one_row_per_test(df: DataFrame, tests: Sequence[Test], failing: Sequence[Column]) -> DataFrame:
+    """One row per test with its aggregate of ``df`` that counts the failing rows."""
+    agg = df.agg(*[n.alias(f"_t{i}") for i, n in enumerate(failing)])
     items = [
-        F.struct(F.lit(t.column).alias("column_name"), F.lit(t.kind).alias("test"), F.col(f"_t{i}").cast("long").alias("failing_rows"))
+        F.struct(F.lit(t.table).alias("table_name"), F.lit(t.column).alias("column_name"), F.lit(t.kind).alias("test"),
+                 F.col(f"_t{i}").cast("long").alias("failing_rows"))
         for i, t in enumerate(tests)
     ]
-    return agg.select(F.explode(F.array(*items)).alias("r")).select(
-        F.lit(table).alias("table_name"), "r.column_name", "r.test", "r.failing_rows"
-    )
+    return agg.select(F.inline(F.array(*items)))
+
 
+def key_counts(uses: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """(key, n0, n1, ...): for each non-NULL key value, its rows in each of the given columns. The columns meet in one
+    aggregate, so no table is sorted or joined, and a value with very many rows sends one row per task."""
+    rows = reduce(DataFrame.union, [df.select(F.col(c).alias("key"), F.lit(i).alias("use")) for i, (df, c) in enumerate(uses)])
+    counts = [F.count_if(F.col("use") == i).alias(f"n{i}") for i in range(len(uses))]
+    return rows.filter(F.col("key").isNotNull()).groupBy("key").agg(*counts)
 
-def duplicate_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct non-NULL key values that occur twice or more."""
-    keyed = df.select(*cols)
-    for c in cols:
-        keyed = keyed.filter(F.col(c).isNotNull())
-    return keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+
+def _orphaned(child: int) -> Column:
+    """Over ``key_counts`` whose first column is the parent key: rows of column ``child`` without a parent row."""
+    return F.coalesce(F.sum(F.when(F.col("n0") == 0, F.col(f"n{child}"))), F.lit(0))
 
 
 def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """One row with failing_rows: non-NULL child rows whose key has no parent row. Child rows are counted per
-    key before the join, so a key with very many rows sends one row per task."""
-    parents = parent.select(F.col(pk).alias(fk)).filter(F.col(fk).isNotNull()).distinct()
-    keys = child.filter(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("_n"))
-    return keys.join(parents, fk, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failing_rows"))
+    """One row with failing_rows: non-NULL child rows whose key has no parent row."""
+    return key_counts([(parent, pk), (child, fk)]).agg(_orphaned(1).alias("failing_rows"))
+
+
+def _key_tests(tables: dict[str, DataFrame], key: tuple[str, str], tests: Sequence[Test]) -> DataFrame:
+    """Uniqueness of ``key`` (table and column), which fails once for each repeated value, and the relationships that
+    refer to it, which fail once for each orphaned row."""
+    uses = list(dict.fromkeys([key, *[(t.table, t.column) for t in tests]]))
+    failing = [F.count_if(F.col("n0") > 1) if t.kind == "unique" else _orphaned(uses.index((t.table, t.column))) for t in tests]
+    return _one_row_per_test(key_counts([(tables[t], c) for t, c in uses]), tests, failing)
 
 
 def run_tests(tables: dict[str, DataFrame], tests: Sequence[Test]) -> DataFrame:
     """One row per test: table_name, column_name, test, failing_rows and passed."""
-    parts = []
     by_table: dict[str, list[Test]] = {}
-    for t in tests:
-        if t.kind in ("not_null", "accepted_values", "accepted_range"):
-            by_table.setdefault(t.table, []).append(t)
-    for table, ts in by_table.items():
-        parts.append(_row_tests(table, tables[table], ts))
+    by_key: dict[tuple[str, str], list[Test]] = {}
     for t in tests:
         if t.kind == "unique":
-            n = duplicate_keys(tables[t.table], [t.column]).agg(F.count(F.lit(1)).alias("failing_rows"))
+            by_key.setdefault((t.table, t.column), []).append(t)
         elif t.kind == "relationships":
-            ptable, pk = t.arg
-            n = orphan_rows(tables[t.table], t.column, tables[ptable], pk)
+            by_key.setdefault(t.arg, []).append(t)
         else:
-            continue
-        parts.append(n.select(
-            F.lit(t.table).alias("table_name"), F.lit(t.column).alias("column_name"), F.lit(t.kind).alias("test"),
-            F.col("failing_rows").cast("long"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+            by_table.setdefault(t.table, []).append(t)
+    parts = [_one_row_per_test(tables[table], ts, [F.count_if(failing_condition(t)) for t in ts]) for table, ts in by_table.items()]
+    parts += [_key_tests(tables, key, ts) for key, ts in by_key.items()]
+    out = reduce(DataFrame.union, parts)
     return out.withColumn("passed", F.col("failing_rows") == 0)
 
 

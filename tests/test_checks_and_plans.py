@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hrforge import jobs
+from hrforge.operators import checks
 from hrforge.plans import model, pay, quality
 from hrforge.sources.raw import RawTables
 from tests.fixtures import DEPARTMENTS, JOBS, LOCATIONS, SIX, D, employee, event, write_raw
@@ -44,6 +45,20 @@ def test_source_tests_count_failing_rows(spark, tmp_path):
     assert got[("jobs", "job_id", "unique")] == 0
 
 
+def test_key_tests_share_one_aggregate_and_join_no_tables(spark):
+    # Invented keys: A is repeated, X and Y have no parent, NULL is never a failure.
+    tables = {"parents": spark.createDataFrame([("A",), ("A",), ("B",), (None,), (None,)], "id string"),
+              "first": spark.createDataFrame([("A",), ("X",), ("X",), (None,)], "fk string"),
+              "second": spark.createDataFrame([("B",), ("Y",)], "fk string"),
+              "empty": spark.createDataFrame([], "fk string")}
+    tests = [checks.Test("parents", "id", "unique"), *[checks.Test(t, "fk", "relationships", ("parents", "id")) for t in ("first", "second", "empty")]]
+    found = checks.run_tests(tables, tests)
+    assert {r["table_name"]: (r["failing_rows"], r["passed"]) for r in found.collect()} == {
+        "parents": (1, False), "first": (2, False), "second": (1, False), "empty": (0, True)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_same_day_event_types_are_sorted(spark, tmp_path):
     evs = [event("1", "A", "2024-01-01", "promote"), event("2", "A", "2024-01-01", "hire"),
            event("3", "A", "2024-01-01", None), event("3", "A", "2024-01-01", None)]
